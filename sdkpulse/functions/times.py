@@ -40,3 +40,18 @@ def format_compact_time(ts: Column) -> Column:
 
 def two_digits(n: Column) -> Column:
     return F.lpad(n.cast("string"), 2, "0")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (TIMESTAMP_NTZ), free of any time zone.
+
+    Built from the calendar day and the clock parts, which Spark reads from a
+    zone-free value as they are; subtracting the values directly lets a
+    session zone with daylight saving add or drop an hour.
+    """
+
+    def clock(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+    days = F.datediff(end.cast("date"), start.cast("date")).cast("long")
+    return days * 86400 + (clock(end) - clock(start)).cast("long")

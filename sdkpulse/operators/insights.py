@@ -162,7 +162,7 @@ def top_components(events: DataFrame, grain: str = "day", top: int = 10) -> Data
 
     comps = component_user_sessions(events, grain)
     order = Window.partitionBy("period_start", "appkey").orderBy(
-        F.desc("sessions"), F.desc("users"), F.asc("componentkey")
+        F.desc("sessions"), F.desc("users"), F.asc_nulls_last("componentkey")
     )
     ranked = comps.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     apps = user_sessions(events, grain).select(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sdkpulse import schema as S
+from sdkpulse.functions.times import seconds_between
 from sdkpulse.operators.periods import with_period
 
 
@@ -69,14 +70,14 @@ def session_durations(events: DataFrame, grain: str = "day", by: Sequence[str] =
     """Seconds from the first to the last UTC time of each session in the period.
 
     Token is not part of the key; zero-length sessions are left out; a session
-    spanning two periods is cut at the boundary.  ``timestamp_diff`` works on
-    the zone-free values, so daylight saving never adds or loses an hour.
+    spanning two periods is cut at the boundary.  The difference is taken from
+    the zone-free parts, so daylight saving never adds or loses an hour.
     """
     df, keys = _keyed(events, grain, by)
     spans = df.groupBy(*keys, "session").agg(
         F.min("utc_ts").alias("first_utc"), F.max("utc_ts").alias("last_utc")
     )
-    seconds = F.timestamp_diff("SECOND", F.col("first_utc"), F.col("last_utc"))
+    seconds = seconds_between(F.col("first_utc"), F.col("last_utc"))
     return spans.select(*keys, "session", seconds.alias("seconds")).filter(F.col("seconds") > 0)
 
 
