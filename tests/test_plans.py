@@ -19,7 +19,7 @@ def _plan(df) -> str:
 def test_clean_log_reads_only_the_period(spark, sf0001, scratch):
     path = f"{scratch}/clean"
     write_clean_log(clean_archive(spark, sf0001), path)
-    df = U.user_sessions(read_clean_log(spark, path, dt.date(2024, 3, 4), dt.date(2024, 3, 11)), "week")
+    df = U.user_sessions(read_clean_log(spark, path, dt.date(2024, 1, 1), dt.date(2024, 3, 11)), "week")
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(log_date" in plan
     assert "ReadSchema: struct<appkey:string,session:string,token:string>" in plan
@@ -38,3 +38,12 @@ def test_events_only_report_prunes_session_end_branch(spark, sf0001):
 
     plan = _plan(reports.component_user_sessions(spark, sf0001))
     assert "ENDSESS" not in plan.split("Exchange")[-1] or "EVENT" in plan
+
+
+def test_short_range_opens_only_its_days(spark, sf0001, scratch):
+    path = f"{scratch}/clean"
+    write_clean_log(clean_archive(spark, sf0001), path)
+    df = read_clean_log(spark, path, dt.date(2024, 3, 4), dt.date(2024, 3, 11))
+    assert {r[0] for r in df.select("log_date").distinct().collect()} <= {
+        dt.date(2024, 3, 4) + dt.timedelta(days=i) for i in range(7)}
+    assert "log_date=2024-03-03" not in _plan(df)
