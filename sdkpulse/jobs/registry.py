@@ -40,6 +40,11 @@ def registry_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return import_registry(tables.app_registry_fields(spark, folder))[1]
 
 
+def component_registry_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored component-user registry rows that fail validation, fields as stored."""
+    return import_registry(tables.component_registry_fields(spark, folder), component=True)[1]
+
+
 def component_registry_import(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted, typed rows of the stored component-user registry."""
     return stored_registry(spark, folder, component=True)

@@ -136,3 +136,14 @@ SELECT t.appkey, count(DISTINCT t.token) AS users, count(DISTINCT (t.token, t.se
   coalesce(any_value(n.new_users), 0) AS new_users
 FROM today t LEFT JOIN new_by_app n USING (appkey)
 GROUP BY t.appkey"""
+
+
+def _rejects(component: bool) -> str:
+    table = "component_registry" if component else "app_registry"
+    accepted = imported_registry_cte(component, "r").split("FROM " + table, 1)[1]
+    condition = accepted.split("WHERE", 1)[1].rsplit(")", 1)[0]
+    return f"SELECT * FROM {table} WHERE NOT coalesce(({condition}), false)"
+
+
+REGISTRY_REJECTS = _rejects(False)
+COMPONENT_REGISTRY_REJECTS = _rejects(True)

@@ -23,6 +23,8 @@ CASES = {
     "clean_log_export": (ingest.clean_log_export, ingest_sql.CLEAN_LOG_EXPORT),
     "registry_import": (registry.registry_import, registry_sql.REGISTRY_IMPORT),
     "component_registry_import": (registry.component_registry_import, registry_sql.COMPONENT_REGISTRY_IMPORT),
+    "registry_rejects": (registry.registry_rejects, registry_sql.REGISTRY_REJECTS),
+    "component_registry_rejects": (registry.component_registry_rejects, registry_sql.COMPONENT_REGISTRY_REJECTS),
     "expire_registry": (registry.expire_registry, registry_sql.EXPIRE_REGISTRY),
     "app_registry_merge": (registry.app_registry_merge, registry_sql.APP_REGISTRY_MERGE),
     "component_registry_merge": (registry.component_registry_merge, registry_sql.COMPONENT_REGISTRY_MERGE),
