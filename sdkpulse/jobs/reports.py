@@ -16,18 +16,42 @@ from sdkpulse.jobs.common import (
     clean_archive,
     merged_registry,
 )
+from sdkpulse import schema as S
 from sdkpulse.operators import components as C
 from sdkpulse.operators import insights as I
 from sdkpulse.operators import usage as U
+from sdkpulse.operators.cleaning import normalize_dimensions
 from sdkpulse.operators.periods import select_period
+from sdkpulse.sources import tables
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned archive: normalised, one session end per session and day."""
     return clean_archive(spark, folder)
 
 
 def _touches(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_archive(spark, folder).filter(F.col("cmd") == "EVENT")
+    """Cleaned EVENT rows.  Only session ends are de-duplicated, so EVENT rows
+    need normalising only and the plan never reads session ends."""
+    events = tables.app_events(spark, folder).filter(F.col("cmd") == S.EVENT)
+    return normalize_dimensions(events)
+
+
+def _page_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned PAGEVIEW and STARTSESS rows, normalised, without reading session ends."""
+    events = tables.app_events(spark, folder).filter(F.col("cmd").isin(S.PAGEVIEW, S.STARTSESS))
+    return normalize_dimensions(events)
+
+
+def _session_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """(log_date, appkey, token, session) of every archive row.
+
+    Keeping one session end per (day, app, token, session) never removes such
+    a key and normalisation never changes one, so reports that only count
+    distinct users and sessions read the keys straight from the archive: one
+    pruned scan instead of the cleaning union.
+    """
+    return tables.app_events(spark, folder).select("log_date", "appkey", "token", "session")
 
 
 # Core usage reports ------------------------------------------------------------
@@ -41,28 +65,24 @@ def period_select(spark: SparkSession, folder: str, grain: str = "day",
 
 def app_keys(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
     """Apps seen per period, from the archive as stored."""
-    from sdkpulse.sources import tables
-
     return U.app_keys(tables.app_events(spark, folder), grain)
 
 
 def component_keys(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
     """(app, component) pairs touched per period, from the archive as stored."""
-    from sdkpulse.sources import tables
-
     return U.component_keys(tables.app_events(spark, folder), grain)
 
 
 def user_sessions(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
-    return U.user_sessions(_events(spark, folder), grain)
+    return U.user_sessions(_session_keys(spark, folder), grain)
 
 
 def sessions_per_user(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
-    return U.sessions_per_user(_events(spark, folder), grain)
+    return U.sessions_per_user(_session_keys(spark, folder), grain)
 
 
 def frequency(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
-    return U.frequency(_events(spark, folder), grain)
+    return U.frequency(_session_keys(spark, folder), grain)
 
 
 def hour_sessions(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
@@ -78,7 +98,7 @@ def session_length(spark: SparkSession, folder: str, grain: str = "day") -> Data
 
 
 def page_views(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
-    return U.page_views(_events(spark, folder), grain)
+    return U.page_views(_page_events(spark, folder), grain)
 
 
 def session_time_summary(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
@@ -91,7 +111,7 @@ def new_users(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame
 
 def usage_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Users and sessions of every day, week and month of the archive in one plan."""
-    return I.usage_all_grains(_events(spark, folder))
+    return I.usage_all_grains(_session_keys(spark, folder))
 
 
 # Distributions -------------------------------------------------------------------
@@ -130,7 +150,7 @@ def country_session_length(spark: SparkSession, folder: str, grain: str = "day")
 
 
 def country_page_views(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
-    return U.page_views(_events(spark, folder), grain, ["country"])
+    return U.page_views(_page_events(spark, folder), grain, ["country"])
 
 
 # Components --------------------------------------------------------------------
@@ -175,20 +195,20 @@ component_appversion_distribution = _component_distribution("appversion")
 # Insights -------------------------------------------------------------------------
 
 def returning_users(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
-    return I.returning_users(_events(spark, folder), merged_registry(spark, folder), grain)
+    return I.returning_users(_session_keys(spark, folder), merged_registry(spark, folder), grain)
 
 
 def new_user_retention(spark: SparkSession, folder: str) -> DataFrame:
     since = archive_first_day(spark, folder)
-    return I.new_user_retention(_events(spark, folder), merged_registry(spark, folder), since)
+    return I.new_user_retention(_session_keys(spark, folder), merged_registry(spark, folder), since)
 
 
 def stickiness(spark: SparkSession, folder: str) -> DataFrame:
-    return I.stickiness(_events(spark, folder))
+    return I.stickiness(_session_keys(spark, folder))
 
 
 def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    return I.rolling_active_users(_events(spark, folder))
+    return I.rolling_active_users(_session_keys(spark, folder))
 
 
 def top_components(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
@@ -204,7 +224,7 @@ def session_length_quantiles(spark: SparkSession, folder: str, grain: str = "day
 
 
 def approx_active_users(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
-    return I.approx_users(_events(spark, folder), grain)
+    return I.approx_users(_session_keys(spark, folder), grain)
 
 
 def approx_component_users(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:

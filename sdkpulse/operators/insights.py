@@ -90,66 +90,56 @@ def stickiness(events: DataFrame) -> DataFrame:
     )
 
 
-def _rolling_counts(active: DataFrame, days: int, name: str) -> DataFrame:
-    """Distinct users per (appkey, date) over the ``days`` days ending on each date.
-
-    Each user day ``t`` covers dates ``[t, min(t + days, next active day))``,
-    so a user is counted once per covered date without listing the dates: it
-    adds +1 at ``t`` and -1 at the end of its cover, and a running sum per app
-    over the few change dates gives the count.  The work is linear in user
-    days, never ``days`` times larger.
-    """
-    nxt = F.lead("log_date").over(Window.partitionBy("appkey", "token").orderBy("log_date"))
-    covered = active.select(
-        "appkey",
-        F.col("log_date").alias("start"),
-        F.least(F.date_add("log_date", days), F.coalesce(nxt, F.date_add("log_date", days))).alias(
-            "stop"
-        ),
-    )
-    deltas = covered.select("appkey", F.col("start").alias("at"), F.lit(1).alias("d")).unionByName(
-        covered.select("appkey", F.col("stop").alias("at"), F.lit(-1).alias("d"))
-    )
-    per_date = deltas.groupBy("appkey", "at").agg(F.sum("d").alias("d"))
-    running = Window.partitionBy("appkey").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    return per_date.select("appkey", "at", F.sum("d").over(running).alias(name))
-
-
-def _value_at(dates: DataFrame, series: DataFrame, name: str) -> DataFrame:
-    """The last ``series`` value at or before each (appkey, log_date) of ``dates``."""
-    marks = dates.select("appkey", F.col("log_date").alias("at"), F.lit(1).alias("_mark"),
-                         F.lit(None).cast("long").alias(name))
-    points = series.select("appkey", "at", F.lit(0).alias("_mark"), F.col(name).cast("long"))
-    w = Window.partitionBy("appkey").orderBy("at", "_mark").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    filled = marks.unionByName(points).withColumn(name, F.last(name, ignorenulls=True).over(w))
-    return filled.filter(F.col("_mark") == 1).select(
-        "appkey", F.col("at").alias("log_date"), F.coalesce(F.col(name), F.lit(0)).alias(name)
-    )
+ROLLING_WINDOWS = ((1, "dau"), (7, "wau7"), (28, "mau28"))
 
 
 def rolling_active_users(events: DataFrame) -> DataFrame:
     """Daily, 7-day and 28-day active users per app for every date of the input.
 
-    A row exists for each date present in the input and each app with events in
-    the 28 days ending on it.  Windows count the days that exist.  Every window
-    here is per app over its change dates (two per user-day at most), never a
-    window over raw events.
+    A row exists for each date present in the input and each app with events
+    in the 28 days ending on it; windows count the days that exist.
+
+    Each user day ``t`` covers dates ``[t, min(t + w, next active day))`` of a
+    ``w``-day window, so a user is counted once per covered date without
+    listing the dates: it adds +1 at ``t`` and -1 where its cover ends, and a
+    running sum per app over the change dates gives the count.  The work is
+    linear in user days, never ``w`` times larger, and every window runs over
+    one user's active days or one app's change dates, never raw events.  The
+    distinct user days are computed once and reused by every branch.
     """
     active = events.select("appkey", "token", "log_date").distinct()
-    present = events.select("log_date").distinct()
-    app_days = active.select("appkey", "log_date").distinct()
+    nxt = F.lead("log_date").over(Window.partitionBy("appkey", "token").orderBy("log_date"))
+    with_next = active.select("appkey", "log_date", nxt.alias("next_day"))
+    changes = []
+    for days, name in ROLLING_WINDOWS:
+        stop = F.date_add("log_date", days)
+        stop = F.when(F.col("next_day").isNotNull() & (F.col("next_day") < stop), F.col("next_day")).otherwise(stop)
+        changes.append(F.struct(F.col("log_date").alias("at"), F.lit(name).alias("w"), F.lit(1).alias("d")))
+        changes.append(F.struct(stop.alias("at"), F.lit(name).alias("w"), F.lit(-1).alias("d")))
+    deltas = (
+        with_next.select("appkey", F.inline(F.array(*changes)))
+        .groupBy("appkey", "at")
+        .agg(*[F.sum(F.when(F.col("w") == name, F.col("d")).otherwise(0)).alias(name)
+               for _, name in ROLLING_WINDOWS])
+        .withColumn("_mark", F.lit(0))
+    )
     # Dates an app reports on: present dates within 28 days after one of its active days.
-    candidates = app_days.select(
-        "appkey", F.explode(F.sequence("log_date", F.date_add("log_date", 27))).alias("log_date")
-    ).distinct()
-    dates = candidates.join(present, "log_date", "left_semi")
-    out = dates
-    for days, name in ((1, "dau"), (7, "wau7"), (28, "mau28")):
-        out = out.join(_value_at(dates, _rolling_counts(active, days, name), name),
-                       ["appkey", "log_date"])
-    return out.select("log_date", "appkey", "dau", "wau7", "mau28")
+    present = active.select("log_date").distinct()
+    app_days = active.select("appkey", "log_date").distinct()
+    marks = (
+        app_days.select("appkey", F.explode(F.sequence("log_date", F.date_add("log_date", 27))).alias("at"))
+        .distinct()
+        .join(present.withColumnRenamed("log_date", "at"), "at", "left_semi")
+        .select("appkey", "at", *[F.lit(0).alias(name) for _, name in ROLLING_WINDOWS], F.lit(1).alias("_mark"))
+    )
+    running = Window.partitionBy("appkey").orderBy("at", "_mark").rowsBetween(Window.unboundedPreceding, 0)
+    summed = deltas.unionByName(marks).select(
+        "appkey", "at", "_mark",
+        *[F.sum(name).over(running).cast("long").alias(name) for _, name in ROLLING_WINDOWS],
+    )
+    return summed.filter(F.col("_mark") == 1).select(
+        F.col("at").alias("log_date"), "appkey", "dau", "wau7", "mau28"
+    )
 
 
 def top_components(events: DataFrame, grain: str = "day", top: int = 10) -> DataFrame:
