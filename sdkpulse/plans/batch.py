@@ -2,6 +2,7 @@
 
 Layout under ``store``::
 
+    _parsed/log_date=...          graded, typed raw lines of each day (parsed once)
     clean/log_date=...            clean event log (Parquet)
     quarantine/log_date=...       rejected raw lines
     registry/app/as_of=...        published app-user registry versions
@@ -110,7 +111,12 @@ def run_daily(
     version of the day before has been published yet.
     """
     yesterday = day - dt.timedelta(days=1)
-    parsed = parse_log_lines(lines).filter(F.col("log_date") == F.lit(day))
+    # 0. parse the day's raw text once; every later step reads typed columns
+    staged = f"{store}/_parsed"
+    write_report(parse_log_lines(lines).filter(F.col("log_date") == F.lit(day)), staged,
+                 partition="log_date")
+    parsed = spark.read.parquet(f"{staged}/log_date={day.isoformat()}").withColumn(
+        "log_date", F.lit(day))
     # 1. log count, before any de-duplication
     write_report(log_count(parsed), f"{store}/reports/day/log_count", partition="log_date")
     # 2. ingest: quarantine rejects, publish the clean log of the day
