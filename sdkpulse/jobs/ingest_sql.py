@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ingest jobs; see :mod:`sdkpulse.jobs.sql_common`."""
+"""DuckDB restatements of the ingest jobs; see :mod:`sdkpulse.jobs.sql_common`."""
 
 from sdkpulse.jobs.sql_common import CLEAN_ARCHIVE, GRADED_LINES, INGESTED_LINES
 

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB) for the registry jobs; see :mod:`sdkpulse.jobs.sql_common`.
+"""DuckDB restatements of the registry jobs; see :mod:`sdkpulse.jobs.sql_common`.
 
-The merges use the archive's last log date (2024-03-31 in the bundled data)
+The merges use the archive's last log date
 as ``as_of`` and 36 months of retention, as the jobs do by default.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the report jobs, at the day grain.
+"""DuckDB restatements of the report jobs, at the day grain.
 
 ``sdkpulse.jobs.sql_common.at_grain`` gives the week and month forms.  New-user
 reports use the registry merged as of the archive's last log date.

@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect).
+"""SQL fragments shared by the DuckDB restatements of the jobs.
 
-The reference queries restate what each job computes in plain SQL over the
+The restatements say what each job computes in plain SQL over the
 input tables registered as views (``log_lines``, ``app_events``,
 ``app_registry``, ``component_registry``).  They are written for clarity, not
 speed: window functions and brute-force joins, no shared code with the Spark

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sdkpulse.operators.registry import expire_registry, merge_registry
-from sdkpulse.sources import storage
+from sdkpulse.schema import registry_schema
 from sdkpulse.sources.clean_log import read_clean_log, write_clean_log
 from sdkpulse.sources.registry_store import publish_registry, published_versions, version_path
 
@@ -32,23 +32,25 @@ def replay_registry(
     """The registry after replaying the days ``first_day..last_day`` in order.
 
     ``root`` holds the published versions (``as_of=<day>``) and, under
-    ``_clean``, the events written once partitioned by day so that each day
-    reads only its own partition.  If versions already exist under ``root``
-    the replay resumes after the newest one.
+    ``_clean``, the events of the days still to replay, written once
+    partitioned by day so that each day reads only its own folder.  If
+    versions already exist under ``root`` the replay resumes after the newest
+    one.
     """
     done = [d for d in published_versions(spark, root) if first_day <= d <= last_day]
-    clean_path = f"{root}/_clean"
-    if not storage.exists(spark, f"{clean_path}/_SUCCESS"):
-        write_clean_log(
-            events.filter((F.col("log_date") >= F.lit(first_day)) & (F.col("log_date") <= F.lit(last_day))),
-            clean_path,
-        )
     if done:
-        state = spark.read.parquet(version_path(root, done[-1]))
+        state = spark.read.schema(registry_schema(component)).parquet(version_path(root, done[-1]))
         day = done[-1] + dt.timedelta(days=1)
     else:
         state = stored
         day = first_day
+    # Stage the days still to replay, once, so each day reads only its folder.
+    clean_path = f"{root}/_clean"
+    if day <= last_day:
+        write_clean_log(
+            events.filter((F.col("log_date") >= F.lit(day)) & (F.col("log_date") <= F.lit(last_day))),
+            clean_path,
+        )
     while day <= last_day:
         todays = read_clean_log(spark, clean_path, day, day + dt.timedelta(days=1))
         merged = merge_registry(expire_registry(state, day, keep_months), todays, component)

@@ -94,3 +94,11 @@ def registry_keys(component: bool) -> tuple[str, ...]:
 
 def registry_columns(component: bool) -> tuple[str, ...]:
     return COMPONENT_REGISTRY_COLUMNS if component else APP_REGISTRY_COLUMNS
+
+
+def registry_schema(component: bool) -> T.StructType:
+    """Typed layout of a registry version."""
+    types = {"first_date": T.DateType(), "utc_ts": T.TimestampNTZType(), "local_ts": T.TimestampNTZType()}
+    return T.StructType(
+        [T.StructField(c, types.get(c, T.StringType())) for c in registry_columns(component)]
+    )

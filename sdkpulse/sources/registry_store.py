@@ -46,7 +46,7 @@ def publish_registry(
     path = version_path(root, as_of)
     registry.select(*S.registry_columns(component)).write.mode("overwrite").parquet(path)
     storage.write_marker(spark, f"{path}/{PUBLISHED}")
-    return spark.read.parquet(path)
+    return spark.read.schema(S.registry_schema(component)).parquet(path)
 
 
 def read_registry(
@@ -61,9 +61,7 @@ def read_registry(
         versions = [v for v in versions if v <= to_date(as_of)]
     if not versions:
         return None
-    return spark.read.parquet(version_path(root, versions[-1])).select(
-        *S.registry_columns(component)
-    )
+    return spark.read.schema(S.registry_schema(component)).parquet(version_path(root, versions[-1]))
 
 
 def read_registry_tsv(

@@ -1,4 +1,4 @@
-"""Every job with a reference query gives the same rows as DuckDB, on clean and odd data."""
+"""Every job with a DuckDB restatement gives the same rows as it, on clean and odd data."""
 
 from __future__ import annotations
 
@@ -104,7 +104,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, con, name):
+def test_matches_restatement(spark, folder, con, name):
     job, sql = CASES[name]
     n = assert_same(job(spark, folder), con, at_grain(sql, "day"))
     assert n > 0
@@ -112,6 +112,6 @@ def test_matches_reference_sql(spark, folder, con, name):
 
 @pytest.mark.parametrize("grain", ["week", "month"])
 @pytest.mark.parametrize("name", GRAINED)
-def test_matches_reference_sql_at_grain(spark, folder, con, name, grain):
+def test_matches_restatement_at_grain(spark, folder, con, name, grain):
     job, sql = CASES[name]
     assert_same(job(spark, folder, grain=grain), con, at_grain(sql, grain))
