@@ -47,3 +47,19 @@ def test_period_run_matches_the_monthly_reports(spark, sf0001, scratch):
     _same(got, want)
     text = spark.read.text(f"{store}/text/monthly/2024/03")
     assert text.count() == want.count()
+
+
+def test_refresh_today_from_published_registry(spark, sf0001, scratch):
+    from sdkpulse.plans.snapshot import refresh_today
+    from sdkpulse.sources import tables
+
+    store = f"{scratch}/store"
+    day = dt.date(2024, 4, 14)
+    batches.daily_run(spark, sf0001, day - dt.timedelta(days=1), store).collect()
+    snap = refresh_today(spark, tables.log_lines(spark, sf0001), day, f"{store}/registry/app",
+                         f"{scratch}/today")
+    from sdkpulse.jobs import registry
+
+    want = registry.today_snapshot(spark, sf0001, day)
+    got = snap.select("appkey", "users", "sessions", "page_views", "new_users")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
