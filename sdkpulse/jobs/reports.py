@@ -105,6 +105,16 @@ def session_time_summary(spark: SparkSession, folder: str, grain: str = "day") -
     return U.session_time_summary(_events(spark, folder), grain)
 
 
+def session_depth(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Sessions per number of page views in the session, per app and period."""
+    return U.session_depth(_events(spark, folder), grain)
+
+
+def appversion_adoption(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Share of each app's active users on each app version, per period."""
+    return U.appversion_adoption(_events(spark, folder), grain)
+
+
 def new_users(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
     return U.new_users(merged_registry(spark, folder), grain)
 

@@ -238,3 +238,19 @@ FROM usage u
 LEFT JOIN news n USING (period_start, appkey)
 LEFT JOIN views v USING (period_start, appkey)
 LEFT JOIN timed t USING (period_start, appkey)"""
+
+SESSION_DEPTH = CLEAN_ARCHIVE + f""",
+per_session AS (
+  SELECT {_P}, appkey, token, session,
+    count(*) FILTER (WHERE cmd IN ('PAGEVIEW', 'STARTSESS')) AS page_views
+  FROM clean GROUP BY ALL
+)
+SELECT period_start, appkey, page_views, count(*) AS sessions FROM per_session GROUP BY ALL"""
+
+APPVERSION_ADOPTION = CLEAN_ARCHIVE + f""",
+by_version AS (
+  SELECT {_P}, appkey, appversion, count(DISTINCT token) AS users FROM clean GROUP BY ALL
+),
+totals AS (SELECT {_P}, appkey, count(DISTINCT token) AS app_users FROM clean GROUP BY ALL)
+SELECT v.period_start, v.appkey, v.appversion, v.users, t.app_users, v.users / t.app_users AS share
+FROM by_version v JOIN totals t USING (period_start, appkey)"""

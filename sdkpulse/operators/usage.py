@@ -97,6 +97,35 @@ def page_views(events: DataFrame, grain: str = "day", by: Sequence[str] = ()) ->
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("page_views"))
 
 
+def session_depth(events: DataFrame, grain: str = "day") -> DataFrame:
+    """Sessions by number of page views (PAGEVIEW and STARTSESS rows) in the period.
+
+    Each (token, session) with at least one row in the period counts once;
+    sessions with no page view are in the ``page_views = 0`` bucket.
+    """
+    df, keys = _keyed(events, grain, ())
+    is_view = F.col("cmd").isin(S.PAGEVIEW, S.STARTSESS)
+    per_session = df.groupBy(*keys, "token", "session").agg(
+        F.count(F.when(is_view, 1)).alias("page_views")
+    )
+    return per_session.groupBy(*keys, "page_views").agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def appversion_adoption(events: DataFrame, grain: str = "day") -> DataFrame:
+    """Share of each app's active users seen on each app version in the period.
+
+    A user seen on two versions counts for both, so shares can sum above 1.
+    """
+    by_version = user_sessions(events, grain, ["appversion"])
+    totals = user_sessions(events, grain).select(
+        "period_start", "appkey", F.col("users").alias("app_users")
+    )
+    return by_version.join(totals, ["period_start", "appkey"]).select(
+        "period_start", "appkey", "appversion", "users", "app_users",
+        (F.col("users") / F.col("app_users")).alias("share"),
+    )
+
+
 def session_time_summary(events: DataFrame, grain: str = "day") -> DataFrame:
     """Timed sessions, total, mean and longest length per period and app."""
     return (

@@ -74,6 +74,8 @@ CASES = {
     "rolling_active_users": (reports.rolling_active_users, reports_sql.ROLLING_ACTIVE_USERS),
     "top_components": (reports.top_components, reports_sql.TOP_COMPONENTS),
     "app_overview": (reports.app_overview, reports_sql.APP_OVERVIEW),
+    "session_depth": (reports.session_depth, reports_sql.SESSION_DEPTH),
+    "appversion_adoption": (reports.appversion_adoption, reports_sql.APPVERSION_ADOPTION),
 }
 
 # Reports whose job takes a grain, checked at week and month too.
@@ -81,7 +83,7 @@ GRAINED = [
     "user_sessions", "sessions_per_user", "frequency", "hour_sessions", "session_durations",
     "session_length", "page_views", "new_users", "country_distribution", "component_hour_sessions",
     "component_frequency", "component_new_users", "returning_users", "top_components", "app_overview",
-    "country_session_durations", "session_time_summary",
+    "country_session_durations", "session_time_summary", "session_depth", "appversion_adoption",
 ]
 
 

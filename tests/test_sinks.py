@@ -124,3 +124,22 @@ def test_exported_clean_lines_grade_clean(spark, sf0001):
     graded = ingest.parse_log_lines(lines)
     assert graded.filter("level <> 'CLEAN'").filter(~F.col("value").contains("||||")).count() == 0
     assert graded.count() == ev.count()
+
+
+def test_clean_log_text_one_folder_per_day(spark, sf0001, scratch):
+    from sdkpulse.sources.clean_log import write_clean_log_text
+
+    ev = clean_archive(spark, sf0001).filter(F.col("log_date") <= F.lit(dt.date(2024, 1, 3)))
+    write_clean_log_text(clean_log_lines(ev), f"{scratch}/text")
+    back = spark.read.text(f"{scratch}/text/log_date=2024-01-02")
+    want = clean_log_lines(ev).filter(F.col("log_date") == F.lit(dt.date(2024, 1, 2))).select("value")
+    assert sorted(r.value for r in back.collect()) == sorted(r.value for r in want.collect())
+
+
+def test_registry_tsv_writer(spark, sf0001, scratch):
+    from sdkpulse.sources.registry_store import write_registry_tsv
+
+    reg = merged_registry(spark, sf0001)
+    write_registry_tsv(registry_lines(reg), f"{scratch}/tsv")
+    accepted, rejected = read_registry_tsv(spark, f"{scratch}/tsv")
+    assert accepted.count() + rejected.count() == reg.count()
