@@ -23,6 +23,7 @@ from sdkpulse.operators import usage as U
 from sdkpulse.operators.cleaning import normalize_dimensions
 from sdkpulse.operators.periods import select_period
 from sdkpulse.sources import tables
+from sdkpulse.sources.reports import hour_report_lines
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,34 +75,42 @@ def component_keys(spark: SparkSession, folder: str, grain: str = "day") -> Data
 
 
 def user_sessions(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Active users (distinct tokens) and sessions (distinct token, session pairs) per app and period."""
     return U.user_sessions(_session_keys(spark, folder), grain)
 
 
 def sessions_per_user(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Distinct sessions of each user of each app per period."""
     return U.sessions_per_user(_session_keys(spark, folder), grain)
 
 
 def frequency(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Users per app and period by their exact number of sessions."""
     return U.frequency(_session_keys(spark, folder), grain)
 
 
 def hour_sessions(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Sessions per app and period by local hour of their first event."""
     return U.hour_sessions(_events(spark, folder), grain)
 
 
 def session_durations(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Seconds from first to last UTC time of every session of positive length."""
     return U.session_durations(_events(spark, folder), grain)
 
 
 def session_length(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Sessions per app and period by exact length in seconds."""
     return U.session_length(_events(spark, folder), grain)
 
 
 def page_views(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """PAGEVIEW and STARTSESS rows per app and period."""
     return U.page_views(_page_events(spark, folder), grain)
 
 
 def session_time_summary(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Timed sessions, total, mean and longest length per app and period."""
     return U.session_time_summary(_events(spark, folder), grain)
 
 
@@ -116,6 +125,7 @@ def appversion_adoption(spark: SparkSession, folder: str, grain: str = "day") ->
 
 
 def new_users(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Users first seen in the period, from the registry merged as of the archive's end."""
     return U.new_users(merged_registry(spark, folder), grain)
 
 
@@ -144,44 +154,54 @@ appversion_distribution = _distribution("appversion")
 
 
 def country_new_users(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """New users per app, period and the country of their first event."""
     return U.new_users(merged_registry(spark, folder), grain, ["country"])
 
 
 def country_hour_sessions(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Sessions by local hour of day per app, country and period."""
     return U.hour_sessions(_events(spark, folder), grain, ["country"])
 
 
 def country_session_durations(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Session lengths per app, country and period (a session per country it was seen in)."""
     return U.session_durations(_events(spark, folder), grain, ["country"])
 
 
 def country_session_length(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Session-length histogram per app, country and period."""
     return U.session_length(_events(spark, folder), grain, ["country"])
 
 
 def country_page_views(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Page views per app, country and period."""
     return U.page_views(_page_events(spark, folder), grain, ["country"])
 
 
 # Components --------------------------------------------------------------------
 
 def component_user_sessions(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Users and sessions that touched each component, per app and period."""
     return C.component_user_sessions(_touches(spark, folder), grain)
 
 
 def component_sessions_per_user(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Distinct sessions in which each user touched each component."""
     return C.component_sessions_per_user(_touches(spark, folder), grain)
 
 
 def component_frequency(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Users per component by exact number of sessions that touched it."""
     return C.component_frequency(_touches(spark, folder), grain)
 
 
 def component_hour_sessions(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Sessions per component by local hour of their first touch of it."""
     return C.component_hour_sessions(_touches(spark, folder), grain)
 
 
 def component_new_users(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Users first seen on each component in the period."""
     return C.component_new_users(merged_registry(spark, folder, component=True), grain)
 
 
@@ -205,48 +225,56 @@ component_appversion_distribution = _component_distribution("appversion")
 # Insights -------------------------------------------------------------------------
 
 def returning_users(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Active users split into new and returning ones by first-seen date."""
     return I.returning_users(_session_keys(spark, folder), merged_registry(spark, folder), grain)
 
 
 def new_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly cohorts of new users and how many are active each later week."""
     since = archive_first_day(spark, folder)
     return I.new_user_retention(_session_keys(spark, folder), merged_registry(spark, folder), since)
 
 
 def stickiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Average daily over monthly active users per app and month."""
     return I.stickiness(_session_keys(spark, folder))
 
 
 def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, 7-day and 28-day active users per app for every date of the archive."""
     return I.rolling_active_users(_session_keys(spark, folder))
 
 
 def top_components(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """The ten most used components per app and period with their share of sessions."""
     return I.top_components(_events(spark, folder), grain)
 
 
 def app_overview(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Dashboard row per app and period: users, sessions, new users, page views, session time."""
     return I.app_overview(_events(spark, folder), merged_registry(spark, folder), grain)
 
 
 def session_length_quantiles(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Approximate median, 90th and 99th percentile session length per app and period."""
     return I.session_length_quantiles(_events(spark, folder), grain)
 
 
 def approx_active_users(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Estimated users and sessions per app and period (HyperLogLog++ sketches)."""
     return I.approx_users(_session_keys(spark, folder), grain)
 
 
 def approx_component_users(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Estimated users and sessions per component, app and period."""
     return I.approx_users(_touches(spark, folder), grain, ("componentkey",))
 
 
 def approx_country_users(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Estimated users and sessions per country, app and period."""
     return I.approx_users(_events(spark, folder), grain, ("country",))
 
 
 def report_export(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
     """Hour-of-day report as the dashboard's ``folder, value`` text lines."""
-    from sdkpulse.sources.reports import hour_report_lines
-
     return hour_report_lines(U.hour_sessions(_events(spark, folder), grain), grain)

@@ -5,7 +5,7 @@ reports use the registry merged as of the archive's last log date.
 """
 
 from sdkpulse.jobs.registry_sql import ARCHIVE_END, ARCHIVE_START
-from sdkpulse.jobs.sql_common import CLEAN_ARCHIVE, clean_ctes, merged_registry_cte
+from sdkpulse.jobs.sql_common import CLEAN_ARCHIVE, merged_registry_cte
 
 _P = "/*period*/log_date AS period_start"
 

@@ -8,7 +8,7 @@ the latest per session and day).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sdkpulse import schema as S
@@ -91,8 +91,6 @@ def log_quality_by_app(parsed: DataFrame) -> DataFrame:
     )
     # One row per (date, app, level) is at most four rows per app and day, so
     # the window's groups stay small however many lines an app sends.
-    from pyspark.sql import Window
-
     total = F.sum("lines").over(Window.partitionBy("log_date", "appkey"))
     return counted.withColumn("bad_share", F.col("lines") / total)
 
