@@ -47,3 +47,26 @@ def test_short_range_opens_only_its_days(spark, sf0001, scratch):
     assert {r[0] for r in df.select("log_date").distinct().collect()} <= {
         dt.date(2024, 3, 4) + dt.timedelta(days=i) for i in range(7)}
     assert "log_date=2024-03-03" not in _plan(df)
+
+
+def test_distinct_counts_spread_a_hot_user_before_counting(spark, sf0001):
+    from sdkpulse.jobs import reports
+
+    plan = _plan(reports.user_sessions(spark, sf0001, "week"))
+    # Pairs are hashed on every key column, so one user's sessions spread over all tasks...
+    import re
+
+    keys = [m.group(1) for m in re.finditer(r"hashpartitioning\(([^)]*)\)", plan)]
+    assert any(all(f"{c}#" in k for c in ("period_start", "appkey", "token", "session")) for k in keys)
+    # ...and each later step aggregates map-side before its shuffle.
+    assert plan.count("partial_count") >= 2
+
+
+def test_registry_merge_takes_a_partial_arg_min_before_shuffling(spark, sf0001):
+    from sdkpulse.jobs.common import merged_registry
+
+    plan = _plan(merged_registry(spark, sf0001))
+    partial = plan.index("partial_min(struct")
+    exchange = plan.index("Exchange hashpartitioning(appkey")
+    # The tree prints top-down: the partial aggregate sits below (after) the exchange.
+    assert exchange < partial
