@@ -18,6 +18,7 @@ from sdkpulse.jobs.common import (
     newest_file_day,
     stored_registry,
 )
+from sdkpulse.operators.ingest import parse_log_lines, valid_events
 from sdkpulse.operators.registry import (
     expire_registry as expire,
     import_registry,
@@ -124,7 +125,10 @@ def today_snapshot(spark: SparkSession, folder: str, day: dt.date | str | None =
     """Users, sessions, page views and new users of each app today, from the files so far."""
     day = to_date(day) if day else newest_file_day(spark, folder)
     lines = ingested_lines(spark, folder)
-    today = lines.filter(F.col("log_date") == F.lit(day))
+    # Distinct users, sessions and page views are the same before and after
+    # keeping one session end per day, so today's counts read the valid lines.
+    today = valid_events(parse_log_lines(tables.log_lines(spark, folder))).filter(
+        F.col("log_date") == F.lit(day))
     new = (
         todays_new_users(stored_registry(spark, folder), clean_archive(spark, folder).unionByName(lines),
                          day, KEEP_MONTHS)
