@@ -31,6 +31,7 @@ def grades(spark, values):
 
 
 def test_every_grading_rule(spark):
+    # Made-up lines, each deliberately broken to hit one grading rule.
     ok = line("PAGEVIEW", "app1", "s", "20240305010000", "t")
     ev = line("EVENT", "app1", "s", "20240305010000", "t", component="c1")
     cases = [
