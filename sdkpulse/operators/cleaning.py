@@ -28,19 +28,27 @@ def keep_latest_session_end(events: DataFrame) -> DataFrame:
     dimensions in line order (code-point order), so the choice never depends on
     arrival order.  Only ENDSESS rows are shuffled, and the arg-max is a
     partial aggregate, so a session that repeats its end a million times costs
-    one row per map task.  ``cmd`` is a grouping key (always ENDSESS) so that a
-    later filter on ``cmd`` prunes this branch entirely.
+    one row per map task.
     """
     others = events.filter(F.col("cmd").isNull() | (F.col("cmd") != S.ENDSESS))
-    ends = events.filter(F.col("cmd") == S.ENDSESS)
+    return others.select(*S.EVENT_COLUMNS).unionByName(
+        latest_session_ends(events.filter(F.col("cmd") == S.ENDSESS))
+    )
+
+
+def latest_session_ends(ends: DataFrame) -> DataFrame:
+    """The latest of the given ENDSESS rows per (log_date, appkey, token, session).
+
+    ``cmd`` is a grouping key (always ENDSESS) so that a later filter on
+    ``cmd`` can be pushed below the aggregate.
+    """
     order = ("utc_ts", "local_ts", *S.DIMENSIONS, "componentkey")
     latest = ends.groupBy("cmd", *END_KEYS).agg(
         F.max(F.struct(*[F.col(c) for c in order])).alias("_latest")
     )
-    latest = latest.select(
+    return latest.select(
         *[
             F.col(c) if c in ("cmd", *END_KEYS) else F.col("_latest")[c].alias(c)
             for c in S.EVENT_COLUMNS
         ]
     )
-    return others.select(*S.EVENT_COLUMNS).unionByName(latest)

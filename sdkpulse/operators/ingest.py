@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from sdkpulse import schema as S
 from sdkpulse.functions.grading import grade, parsed_columns, split_fields
 from sdkpulse.functions.times import parse_compact_time
-from sdkpulse.operators.cleaning import keep_latest_session_end, normalize_dimensions
+from sdkpulse.operators.cleaning import (
+    keep_latest_session_end,
+    latest_session_ends,
+    normalize_dimensions,
+)
 from sdkpulse.sources.raw_logs import with_log_date
 
 GRADED_COLUMNS = ("path", "line_no", "log_date", "value", "level", "error")
@@ -124,8 +128,19 @@ def late_log_lines(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_log_lines(lines: DataFrame) -> DataFrame:
-    """The clean event log of raw lines: valid rows, normalised, one session end per day."""
-    return clean_event_rows(valid_events(parse_log_lines(lines)))
+    """The clean event log of raw lines: valid rows, normalised, one session end per day.
+
+    The session-end branch reads only lines starting with ``ENDSESS`` (any line
+    whose command is exactly ENDSESS does), so it never splits or grades the
+    other lines; the main branch takes every other valid row.
+    """
+    valid = normalize_dimensions(valid_events(parse_log_lines(lines)))
+    others = valid.filter(F.col("cmd").isNull() | (F.col("cmd") != S.ENDSESS))
+    end_lines = lines.filter(F.col("value").startswith(S.ENDSESS))
+    ends = normalize_dimensions(valid_events(parse_log_lines(end_lines))).filter(
+        F.col("cmd") == S.ENDSESS
+    )
+    return others.select(*S.EVENT_COLUMNS).unionByName(latest_session_ends(ends))
 
 
 def clean_event_rows(events: DataFrame) -> DataFrame:
