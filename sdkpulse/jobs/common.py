@@ -49,13 +49,9 @@ def stored_registry(spark: SparkSession, folder: str, component: bool = False) -
 def merged_registry(
     spark: SparkSession, folder: str, component: bool = False,
     as_of: dt.date | None = None, keep_months: int = KEEP_MONTHS,
-    extra_events: DataFrame | None = None,
 ) -> DataFrame:
     """Stored registry, expired as of ``as_of``, merged with archive events up to it."""
     as_of = as_of or archive_last_day(spark, folder)
-    events = clean_archive(spark, folder)
-    if extra_events is not None:
-        events = events.unionByName(extra_events)
-    events = events.filter(F.col("log_date") <= F.lit(as_of))
+    events = clean_archive(spark, folder).filter(F.col("log_date") <= F.lit(as_of))
     stored = expire_registry(stored_registry(spark, folder, component), as_of, keep_months)
     return merge_registry(stored, events, component)
