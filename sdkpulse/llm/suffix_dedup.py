@@ -294,7 +294,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, sorted_at_most: i
     """
     anchor = min(ANCHOR, length // 2)
     runs = window_runs(documents, length, anchor)
-    shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = keep(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     runs = keep(runs.join(shared, "anchor"), "shared-runs")
 
     classes = keep(
