@@ -2,11 +2,35 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sdkpulse.llm import simhash, suffix_dedup
+from sdkpulse.llm import chat, fertility, licenses, mixing, packing, simhash, suffix_dedup, topk
 from sdkpulse.sources.tables import read_table
 
+#: Small sources weigh more than their number of documents: weights are counts to this power.
+MIXTURE_EXPONENT = 0.7
+
+
+def vocabulary_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file from ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every turn of every conversation with its repaired role and its piece of the rendered chat."""
+    return chat.format_chats(read_table(spark, folder, "conversations"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, repetition and tokenizer measures of each document, and whether it is kept."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
+    out = fertility.quality(documents, vocabulary_file("piece_bpe_32k.model"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return out.select(*first, *fertility.MEASURES)
+
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats passages of 200 bytes, and a digest of what remains without them."""
@@ -18,3 +42,27 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of each document and the component of near duplicates that it belongs to."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    pieces = packing.pack(documents, vocabulary_file("word_bpe_49k.json").decode())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The slot of each document in a mixture that favours small sources."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "source")
+    return mixing.interleave(documents, mixing.tempered_weights(documents, MIXTURE_EXPONENT))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names a licence, and which licences its wording shows."""
+    return licenses.scan(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, by integer inner product."""
+    vectors = topk.integer_vectors(read_table(spark, folder, "embeddings"))
+    return topk.search(vectors.where("vec_id % 50 = 0"), vectors, 5)

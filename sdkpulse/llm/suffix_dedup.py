@@ -357,3 +357,19 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, sorted_at_most: i
         F.coalesce(F.size("_cut.spans"), F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("_cut.kept", text).alias("kept"),
     )
+
+
+def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents with repeated passages cut from ``text``; ``n_chars``, if there, follows.
+
+    A character of which a cut leaves only some bytes goes too.  A document
+    may end up empty, but none is dropped.
+    """
+    decode = F.udf(lambda kept: None if kept is None else bytes(kept).decode("utf-8", "ignore"), "string", useArrow=False)
+    out = remove_repeats(documents, length)
+    changed = F.col("n_removed") > 0
+    out = out.withColumn("_text", decode(F.when(changed, F.col("kept"))))
+    out = out.withColumn("text", F.when(changed, F.col("_text")).otherwise(F.col("text")))
+    if "n_chars" in documents.columns:
+        out = out.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return out.select(*documents.columns)
