@@ -126,7 +126,7 @@ def judge(measured: DataFrame) -> DataFrame:
     def bands(name: str, *group: str) -> DataFrame:
         quartiles = F.struct(*[F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES])
         found = rows.where("not base_failed").groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), quartiles.alias(name))
-        return found.where(F.col("_n") >= LEAST).drop("_n")
+        return keep(found.where(F.col("_n") >= LEAST).drop("_n"), "text-bands")
 
     def away(band: Column, m: str) -> Column:
         """How many interquartile ranges a measure lies below (negative) or above the quartiles."""

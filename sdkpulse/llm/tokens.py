@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 
@@ -17,10 +16,14 @@ REMEMBERED = 400_000
 
 
 class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for."""
+    """Numbers words in the order in which they are first asked for, and lists the new ones."""
+
+    def __init__(self):
+        self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
         self[word] = n = len(self)
+        self.new.append(word)
         return n
 
 
@@ -46,8 +49,9 @@ class WordTokens:
         if len(self.numbers) > REMEMBERED:
             self._clear()
         found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        if new := list(islice(self.numbers, self.known, None)):
-            ids = self.encode(new)
+        if self.numbers.new:
+            ids = self.encode(self.numbers.new)
+            self.numbers.new = []
             begin, stops = self.starts[self.known], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
             self.ids = _with_room(self.ids, begin + stops[-1])
             self.starts = _with_room(self.starts, len(self.numbers) + 1)
