@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from sdkpulse.llm.tables import keep
-from sdkpulse.llm.tokens import WordTokens, word_end_encoder
+from sdkpulse.llm.tokens import word_end_tokens
 
 WINDOW = 4096
 END = 2
@@ -37,7 +37,7 @@ def tokenize(documents: DataFrame, vocabulary: str, end: int = END) -> DataFrame
     """``(doc_id, ids)`` with each text's ids and ``end``, little-endian 32-bit; null texts have ``end`` alone."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(word_end_encoder(vocabulary))
+        words = word_end_tokens(vocabulary)
         last = np.array([end], "<u4")
         for batch in batches:
             ids = []

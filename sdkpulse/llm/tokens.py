@@ -6,13 +6,15 @@ a text are those of its words one after the other.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
-#: Words remembered by a task before it starts afresh.
-REMEMBERED = 400_000
+#: Words remembered by a process before it starts afresh.
+REMEMBERED = 700_000
 
 
 class _Numbers(dict):
@@ -68,9 +70,39 @@ class WordTokens:
 
 
 def word_end_encoder(vocabulary: str) -> Callable[[list[str]], list[list[int]]]:
-    """An encoder for the JSON text of a ``tokenizers`` vocabulary."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks of all cores
+    """An encoder for the JSON text of a ``tokenizers`` vocabulary that splits by a pattern, then into bytes.
+
+    Words differ far more in case and punctuation than in the parts that the
+    pattern finds, so the model sees each part once.
+    """
+    import regex
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks of all cores
     tokenizer = Tokenizer.from_str(vocabulary)
-    return lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    settings = json.loads(vocabulary)
+    special = [t["content"] for t in settings["added_tokens"]]
+    parts = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+    known: dict[str, list[int]] = {}
+
+    def encode(words: list[str]) -> list[list[int]]:
+        plain = tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
+        if len(plain) != len(words) or any(s in w for w in words if "<" in w for s in special):  # odd blanks, special tokens
+            return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = [parts.findall(w) for w in plain]
+        if len(known) > REMEMBERED:
+            known.clear()
+        if new := list({p for word in found for p in word if p not in known}):
+            spelt = to_bytes.pre_tokenize_str(" ".join(new))[0][0].split("\u0120")  # its sign for a blank
+            known.update(zip(new, ([t.id for t in tokenizer.model.tokenize(p)] for p in spelt), strict=True))
+        return [[i for p in word for i in known[p]] for word in found]
+
+    return encode
+
+
+@lru_cache(maxsize=1)
+def word_end_tokens(vocabulary: str) -> WordTokens:
+    """The word table of this process, which its tasks share."""
+    return WordTokens(word_end_encoder(vocabulary))
