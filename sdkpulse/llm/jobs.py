@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sdkpulse.llm import chat, fertility, licenses, mixing, packing, simhash, suffix_dedup, topk
+from sdkpulse.llm import chat, fertility, language, licenses, mixing, packing, paragraphs, simhash, suffix_dedup, topk
 from sdkpulse.sources.tables import read_table
 
 #: Small sources weigh more than their number of documents: weights are counts to this power.
@@ -24,6 +24,17 @@ def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
     return chat.format_chats(read_table(spark, folder, "conversations"))
 
 
+def paragraph_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each paragraph that has a copy or near copy, with its component, and whether it is removed."""
+    return paragraphs.repeated_paragraphs(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each web page, by a model fitted on a sample of the labelled documents."""
+    model = language.fit(read_table(spark, folder, "documents").select("doc_id", "lang", "text"))
+    return language.identify(read_table(spark, folder, "pages"), model)
+
+
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, repetition and tokenizer measures of each document, and whether it is kept."""
     documents = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
