@@ -16,7 +16,9 @@ import inspect
 from pyspark.sql import SparkSession
 
 from sdkpulse.jobs import batches, ingest, registry, reports
-from sdkpulse.sources.reports import write_report
+from sdkpulse.sources.clean_log import write_clean_log_text
+from sdkpulse.sources.registry_store import write_registry_tsv
+from sdkpulse.sources.reports import write_report, write_report_text
 
 MODULES = (ingest, registry, reports, batches)
 
@@ -42,6 +44,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--grain", choices=["day", "week", "month"])
     parser.add_argument("--as-of", dest="as_of")
     parser.add_argument("--day")
+    parser.add_argument("--target", help="a day of the week or month to report")
+    parser.add_argument("--keep-months", type=int, help="months for which the registries keep a user")
+    parser.add_argument("--component-keep-months", type=int, help="the same for component users in a batch")
     parser.add_argument("--store", help="folder for registries, batches and their state")
     parser.add_argument("--out", help="where to write the result as Parquet")
     args = parser.parse_args(argv)
@@ -49,11 +54,18 @@ def main(argv: list[str] | None = None) -> None:
     fn = jobs[args.job]
     accepted = inspect.signature(fn).parameters
     kwargs = {k: v for k, v in (("grain", args.grain), ("as_of", args.as_of), ("day", args.day),
-                                ("store", args.store)) if v is not None and k in accepted}
+                                ("store", args.store), ("target", args.target), ("keep_months", args.keep_months),
+                                ("component_keep_months", args.component_keep_months)) if v is not None and k in accepted}
     spark = SparkSession.builder.appName(f"sdkpulse-{args.job}").getOrCreate()
     result = fn(spark, args.folder, **kwargs)
     if args.out is None:
         result.show(20, truncate=False)
+    elif result.columns == ["folder", "value"]:
+        write_report_text(spark, result, args.out)
+    elif result.columns == ["log_date", "value"]:
+        write_clean_log_text(result, args.out)
+    elif result.columns == ["value"]:
+        write_registry_tsv(result, args.out)
     elif "period_start" in result.columns:
         write_report(result, args.out)
     elif "log_date" in result.columns:

@@ -51,11 +51,10 @@ def component_registry_import(spark: SparkSession, folder: str) -> DataFrame:
     return stored_registry(spark, folder, component=True)
 
 
-def expire_registry(spark: SparkSession, folder: str, as_of: dt.date | str | None = None,
+def expire_registry(spark: SparkSession, folder: str, as_of: dt.date | str = "2024-03-31",
                     keep_months: int = KEEP_MONTHS) -> DataFrame:
     """Imported app-user registry rows still inside the retention window at ``as_of``."""
-    as_of = to_date(as_of) if as_of else archive_last_day(spark, folder)
-    return expire(stored_registry(spark, folder), as_of, keep_months)
+    return expire(stored_registry(spark, folder), to_date(as_of), keep_months)
 
 
 def _merge_and_publish(spark: SparkSession, folder: str, component: bool,

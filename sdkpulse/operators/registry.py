@@ -144,7 +144,8 @@ def registry_lines(registry: DataFrame, component: bool = False) -> DataFrame:
         format_compact_time(F.col("local_ts")),
         *[F.col(x) for x in S.DIMENSIONS],
     ]
-    return registry.select(F.concat_ws("\t", *fields).alias("value"))
+    # concat_ws skips NULL; a missing field is an empty one.
+    return registry.select(F.concat_ws("\t", *[F.coalesce(f, F.lit("")) for f in fields]).alias("value"))
 
 
 def registry_fields_from_lines(lines: DataFrame, component: bool = False) -> DataFrame:

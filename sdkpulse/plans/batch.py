@@ -34,9 +34,9 @@ from sdkpulse.operators.ingest import (
 )
 from sdkpulse.operators.periods import select_period
 from sdkpulse.operators.registry import expire_registry, merge_registry
-from sdkpulse.sources.clean_log import read_clean_log, write_clean_log
-from sdkpulse.sources.registry_store import publish_registry, read_registry
-from sdkpulse.sources.reports import hour_report_lines, write_report, write_report_text
+from sdkpulse.sources.clean_log import read_clean_log, write_clean_day
+from sdkpulse.sources.registry_store import publish_registry, published_versions, read_registry
+from sdkpulse.sources.reports import hour_report_lines, write_period, write_report_text
 
 
 def period_reports(events: DataFrame, app_registry: DataFrame, component_registry: DataFrame,
@@ -60,13 +60,12 @@ def period_reports(events: DataFrame, app_registry: DataFrame, component_registr
 
 
 def _write_reports(spark: SparkSession, store: str, reports: dict[str, DataFrame], grain: str,
-                   start: dt.date, end: dt.date) -> list[tuple[str, str]]:
+                   start: dt.date) -> list[tuple[str, str]]:
     written = []
     for name, df in reports.items():
-        # New-user reports come from the whole registry: keep only this period.
-        df = df.filter((F.col("period_start") >= F.lit(start)) & (F.col("period_start") < F.lit(end)))
+        # New-user reports come from the whole registry: only this period is written.
         path = f"{store}/reports/{grain}/{name}"
-        write_report(df, path)
+        write_period(df, path, "period_start", start)
         written.append((name, path))
         if name == "hour_sessions":
             write_report_text(spark, hour_report_lines(spark.read.parquet(path).filter(
@@ -90,10 +89,12 @@ def _summary(spark: SparkSession, outputs: list[tuple[str, str, str, object]]) -
 
 def ensure_registry(spark: SparkSession, root: str, as_of: dt.date, stored: DataFrame,
                     history: DataFrame, keep_months: int, component: bool) -> DataFrame:
-    """The registry as of ``as_of``: the published version, or one built from history."""
-    current = read_registry(spark, root, as_of, component)
-    if current is not None:
-        return current
+    """The registry as of exactly ``as_of``: the version published for that day, or one built from history.
+
+    An older version would lack the users first seen since, so it never stands in.
+    """
+    if as_of in published_versions(spark, root):
+        return read_registry(spark, root, as_of, component)
     events = history.filter(F.col("log_date") <= F.lit(as_of))
     merged = merge_registry(expire_registry(stored, as_of, keep_months), events, component)
     return publish_registry(spark, merged, root, as_of, component)
@@ -102,40 +103,40 @@ def ensure_registry(spark: SparkSession, root: str, as_of: dt.date, stored: Data
 def run_daily(
     spark: SparkSession, lines: DataFrame, day: dt.date, store: str,
     stored_app: DataFrame, stored_component: DataFrame, history: DataFrame,
-    keep_months: int = 36,
+    keep_months: int = 36, component_keep_months: int = 36,
 ) -> DataFrame:
     """Run the daily batch for the file date ``day``; returns what it wrote.
 
     ``lines`` are raw lines (``path, line_no, value``) of the day's files;
     ``history`` is the clean log before ``day``, used only when no registry
-    version of the day before has been published yet.
+    version of the day before has been published yet.  A day without lines
+    gives outputs without rows.
     """
     yesterday = day - dt.timedelta(days=1)
     # 0. parse the day's raw text once; every later step reads typed columns
     staged = f"{store}/_parsed"
-    write_report(parse_log_lines(lines).filter(F.col("log_date") == F.lit(day)), staged,
-                 partition="log_date")
+    write_period(parse_log_lines(lines), staged, "log_date", day)
     parsed = spark.read.parquet(f"{staged}/log_date={day.isoformat()}").withColumn(
         "log_date", F.lit(day))
     # 1. log count, before any de-duplication
-    write_report(log_count(parsed), f"{store}/reports/day/log_count", partition="log_date")
+    write_period(log_count(parsed), f"{store}/reports/day/log_count", "log_date", day)
     # 2. ingest: quarantine rejects, publish the clean log of the day
-    write_report(quarantine_lines(parsed), f"{store}/quarantine", partition="log_date")
-    write_clean_log(clean_event_rows(valid_events(parsed)), f"{store}/clean")
+    write_period(quarantine_lines(parsed), f"{store}/quarantine", "log_date", day)
+    write_clean_day(clean_event_rows(valid_events(parsed)), f"{store}/clean", day)
     todays = read_clean_log(spark, f"{store}/clean", day, day + dt.timedelta(days=1))
     # 3. both registry merges, each published only after it is complete
     registries = {}
-    for component, stored in ((False, stored_app), (True, stored_component)):
+    for component, stored, months in ((False, stored_app, keep_months), (True, stored_component, component_keep_months)):
         root = f"{store}/registry/{'component' if component else 'app'}"
-        prev = ensure_registry(spark, root, yesterday, stored, history, keep_months, component)
-        merged = merge_registry(expire_registry(prev, day, keep_months), todays, component)
+        prev = ensure_registry(spark, root, yesterday, stored, history, months, component)
+        merged = merge_registry(expire_registry(prev, day, months), todays, component)
         registries[component] = publish_registry(spark, merged, root, day, component)
     # 4. key catalogues
-    write_report(U.app_keys(todays, "day"), f"{store}/reports/day/app_keys")
-    write_report(U.component_keys(todays, "day"), f"{store}/reports/day/component_keys")
+    write_period(U.app_keys(todays, "day"), f"{store}/reports/day/app_keys", "period_start", day)
+    write_period(U.component_keys(todays, "day"), f"{store}/reports/day/component_keys", "period_start", day)
     # 5. the twelve daily reports
     reports = period_reports(todays, registries[False], registries[True], "day")
-    written = _write_reports(spark, store, reports, "day", day, day + dt.timedelta(days=1))
+    written = _write_reports(spark, store, reports, "day", day)
     outputs = [("log_count", f"{store}/reports/day/log_count", "log_date", day),
                ("quarantine", f"{store}/quarantine", "log_date", day),
                ("clean_log", f"{store}/clean", "log_date", day),
@@ -147,7 +148,7 @@ def run_daily(
 
 def run_period(
     spark: SparkSession, clean_path: str, grain: str, target: dt.date, store: str,
-    stored_app: DataFrame, stored_component: DataFrame, keep_months: int = 36,
+    stored_app: DataFrame, stored_component: DataFrame, keep_months: int = 36, component_keep_months: int = 36,
 ) -> DataFrame:
     """Recompute the twelve reports of the week or month holding ``target``.
 
@@ -161,9 +162,10 @@ def run_period(
     registries = {
         component: ensure_registry(
             spark, f"{store}/registry/{'component' if component else 'app'}", last, stored,
-            history, keep_months, component)
-        for component, stored in ((False, stored_app), (True, stored_component))
+            history, months, component)
+        for component, stored, months in (
+            (False, stored_app, keep_months), (True, stored_component, component_keep_months))
     }
     reports = period_reports(events.drop("period_start"), registries[False], registries[True], grain)
-    written = _write_reports(spark, store, reports, grain, start, end)
+    written = _write_reports(spark, store, reports, grain, start)
     return _summary(spark, [(n, p, "period_start", start) for n, p in written])

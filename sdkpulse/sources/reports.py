@@ -7,6 +7,8 @@ they were.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,16 @@ def write_report(report: DataFrame, path: str, fmt: str = "parquet", partition:
         raise ValueError(f"unknown report format {fmt!r}")
 
 
+def write_period(report: DataFrame, path: str, partition: str, value: dt.date) -> None:
+    """Write the rows of one period, replacing what the report holds of it.
+
+    A period without rows replaces the old ones too: its folder then holds an
+    empty file with the report's columns.
+    """
+    rows = report.filter(F.col(partition) == F.lit(value)).drop(partition)
+    rows.hint("rebalance").write.mode("overwrite").parquet(f"{path}/{partition}={value.isoformat()}")
+
+
 def period_folder(start: Column, grain: str) -> Column:
     """``daily/yyyy/MM/dd``, ``weekly/YYYY/ww`` (ISO week year and week) or ``monthly/yyyy/MM``."""
     check_grain(grain)

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sdkpulse import schema as S
+from sdkpulse.sources import storage
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -23,9 +26,16 @@ def app_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "app_events")
 
 
+def _registry_fields(spark: SparkSession, folder: str, name: str, fields: list[str]) -> DataFrame:
+    """A stored registry's text fields; a missing registry is an empty one."""
+    if not storage.exists(spark, f"{folder.rstrip('/')}/{name}.parquet"):
+        return spark.createDataFrame([], ", ".join(f"{f} string" for f in fields))
+    return read_table(spark, folder, name)
+
+
 def app_registry_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "app_registry")
+    return _registry_fields(spark, folder, "app_registry", S.APP_REGISTRY_TSV_FIELDS)
 
 
 def component_registry_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "component_registry")
+    return _registry_fields(spark, folder, "component_registry", S.COMPONENT_REGISTRY_TSV_FIELDS)

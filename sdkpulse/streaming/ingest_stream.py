@@ -13,7 +13,7 @@ the same partitions if the batch runs again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,12 @@ def _write_batch_partitioned(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def on_days(days: list) -> Column:
+    """Rows of the given log dates; files without a valid date in their name share the date NULL."""
+    dated = F.col("log_date").isin([d for d in days if d is not None])
+    return F.coalesce(dated, F.lit(None in days))
+
+
 def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, store: str) -> list:
     """Process one batch of raw lines; returns the log dates it touched."""
     parsed = parse_log_lines(lines).persist()
@@ -52,7 +58,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, store: st
         staged = (
             spark.read.schema(STAGED_SCHEMA)
             .parquet(f"{store}/{STAGED}")
-            .filter(F.col("log_date").isin(touched))
+            .filter(on_days(touched))
             .select(*S.EVENT_COLUMNS)
         )
         write_clean_log(clean_event_rows(staged), f"{store}/{CLEAN}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sdkpulse.operators.ingest import log_count, parse_log_lines, valid_events
 from sdkpulse.operators.usage import user_sessions
 from sdkpulse.sources.reports import write_report
+from sdkpulse.streaming.ingest_stream import on_days
 from sdkpulse.streaming.sources import raw_log_stream
 
 
@@ -68,7 +69,7 @@ def start_live_user_sessions(
         finally:
             pairs.unpersist()
         if touched:
-            staged = spark.read.parquet(f"{store}/_pairs").filter(F.col("log_date").isin(touched))
+            staged = spark.read.parquet(f"{store}/_pairs").filter(on_days(touched))
             write_report(user_sessions(staged, "day"), f"{store}/report")
 
     return (

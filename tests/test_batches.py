@@ -63,3 +63,23 @@ def test_refresh_today_from_published_registry(spark, sf0001, scratch):
     want = registry.today_snapshot(spark, sf0001, day)
     got = snap.select("appkey", "users", "sessions", "page_views", "new_users")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_two_months_in_one_store_equal_fresh_runs(spark, sf0001, scratch):
+    for month in ("2024-01-10", "2024-03-10"):
+        shared = _summary(batches.period_run(spark, sf0001, "month", month, f"{scratch}/shared"))
+        fresh = _summary(batches.period_run(spark, sf0001, "month", month, f"{scratch}/{month}"))
+        assert shared == fresh and shared["new_users"] > 0
+
+
+def test_skipped_days_and_an_interrupted_first_run(spark, sf0001, scratch):
+    fresh = _summary(batches.daily_run(spark, sf0001, "2024-04-14", f"{scratch}/fresh"))
+    batches.daily_run(spark, sf0001, "2024-04-08", f"{scratch}/skipped")
+    assert _summary(batches.daily_run(spark, sf0001, "2024-04-14", f"{scratch}/skipped")) == fresh
+    # A first run that ended while it wrote the clean log leaves a folder there.
+    spark.range(1).write.parquet(f"{scratch}/interrupted/clean/_temporary_attempt")
+    assert _summary(batches.daily_run(spark, sf0001, "2024-04-14", f"{scratch}/interrupted")) == fresh
+
+
+def test_day_without_files_has_no_rows(spark, sf0001, scratch):
+    assert set(_summary(batches.daily_run(spark, sf0001, "2024-04-20", f"{scratch}/store")).values()) == {0}

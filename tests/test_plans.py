@@ -37,7 +37,7 @@ def test_events_only_report_prunes_session_end_branch(spark, sf0001):
     from sdkpulse.jobs import reports
 
     plan = _plan(reports.component_user_sessions(spark, sf0001))
-    assert "ENDSESS" not in plan.split("Exchange")[-1] or "EVENT" in plan
+    assert "ENDSESS" not in plan and "EVENT" in plan
 
 
 def test_short_range_opens_only_its_days(spark, sf0001, scratch):

@@ -13,7 +13,7 @@ from sdkpulse.operators.registry import import_registry, registry_fields_from_li
 from sdkpulse.sources.clean_log import clean_log_lines, read_clean_log, write_clean_log
 from sdkpulse.sources.raw_logs import read_raw_logs
 from sdkpulse.sources.registry_store import publish_registry, read_registry, read_registry_tsv, version_path
-from sdkpulse.sources.reports import write_report, write_report_text
+from sdkpulse.sources.reports import write_period, write_report, write_report_text
 from tests.helpers import rows
 
 
@@ -143,3 +143,33 @@ def test_registry_tsv_writer(spark, sf0001, scratch):
     write_registry_tsv(registry_lines(reg), f"{scratch}/tsv")
     accepted, rejected = read_registry_tsv(spark, f"{scratch}/tsv")
     assert accepted.count() + rejected.count() == reg.count()
+
+
+def test_period_without_rows_replaces_the_old_ones(spark, scratch):
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = spark.createDataFrame([(first, "x", 1), (second, "y", 2)], "period_start date, appkey string, users int")
+    path = f"{scratch}/emptied"
+    for day in (first, second):
+        write_period(rows, path, "period_start", day)
+    write_period(rows.where("false"), path, "period_start", first)
+    assert [tuple(r) for r in spark.read.parquet(path).select("period_start", "appkey", "users").collect()] == [(second, "y", 2)]
+
+
+def test_missing_component_keys_keep_their_field(spark):
+    import sdkpulse.schema as S
+    from sdkpulse.operators.registry import registry_lines
+    from sdkpulse.sources.clean_log import clean_log_lines
+
+    now = dt.datetime(2024, 1, 1, 10)
+    texts = {c: "x" for c in ("appkey", "session", "token", *S.DIMENSIONS)}
+    event = spark.createDataFrame([{"cmd": "EVENT", "utc_ts": now, "local_ts": now, "log_date": now.date()} | texts], S.EVENTS_SCHEMA)
+    assert len(clean_log_lines(event).first()["value"].split("||")) == 13
+    row = spark.createDataFrame([{"appkey": "a", "first_date": now.date(), "utc_ts": now, "local_ts": now}], S.registry_schema(True))
+    assert registry_lines(row, True).first()["value"].count("\t") == 14
+
+
+def test_missing_registry_is_empty(spark, scratch):
+    from sdkpulse.jobs import registry
+
+    assert registry.registry_import(spark, scratch).count() == 0
+    assert registry.component_registry_import(spark, scratch).count() == 0
