@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sdkpulse.llm.tables import keep
-from sdkpulse.llm.tokens import WordTokens
+from sdkpulse.llm.tokens import WordTokens, packed
 
 WINDOW = 8
 #: Interquartile ranges beyond a quartile that count as unusual, far out, and out of the language.
@@ -84,7 +84,7 @@ def measure(documents: DataFrame, model: bytes) -> DataFrame:
 
         vocabulary = SentencePieceProcessor(model_proto=model)
         is_byte = np.array([vocabulary.is_byte(i) for i in range(vocabulary.get_piece_size())])
-        words = WordTokens(lambda new: vocabulary.encode(new, num_threads=1))
+        words = WordTokens(lambda new: [packed(ids) for ids in vocabulary.encode(new, num_threads=1)])
 
         def row(doc_id: int, lang: str | None, text: str) -> tuple:
             found = WORD.findall(text)

@@ -33,6 +33,15 @@ K1, B = 1.2, 0.75
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+def _lower(text: str) -> str:
+    """Lower case, as the vocabulary has it: then fewer words differ.
+
+    Left to the tokenizer are texts with a capital sigma, whose small form
+    depends on its place, and with what might be a special token.
+    """
+    return text if "\u03a3" in text or "<|" in text else text.lower()
+
+
 def tokenize(documents: DataFrame, vocabulary: str, end: int = END) -> DataFrame:
     """``(doc_id, ids)`` with each text's ids and ``end``, little-endian 32-bit; null texts have ``end`` alone."""
 
@@ -42,7 +51,7 @@ def tokenize(documents: DataFrame, vocabulary: str, end: int = END) -> DataFrame
         for batch in batches:
             ids = []
             for text in batch.column(1):
-                found = (text.as_py() or "").replace("\n", " ").split(" ")
+                found = _lower(text.as_py() or "").replace("\n", " ").split(" ")
                 ids.append(np.concatenate([words.tokens(words.number(found)), last]).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 

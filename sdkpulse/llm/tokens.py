@@ -10,11 +10,12 @@ import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
 #: Words remembered by a process before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 
 
 class _Numbers(dict):
@@ -35,9 +36,13 @@ def _with_room(values: np.ndarray, size: int) -> np.ndarray:
 
 
 class WordTokens:
-    """Word numbers, and the token ids of each numbered word."""
+    """Word numbers, and the token ids of each numbered word.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    ``encode`` gives each word's ids as bytes, little-endian and 32-bit, which
+    take a third of the memory of Python's numbers.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode = encode
         self._clear()
 
@@ -54,10 +59,10 @@ class WordTokens:
         if self.numbers.new:
             ids = self.encode(self.numbers.new)
             self.numbers.new = []
-            begin, stops = self.starts[self.known], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+            begin, stops = self.starts[self.known], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) >> 2)
             self.ids = _with_room(self.ids, begin + stops[-1])
             self.starts = _with_room(self.starts, len(self.numbers) + 1)
-            self.ids[begin : begin + stops[-1]] = [i for word in ids for i in word]
+            self.ids[begin : begin + stops[-1]] = np.frombuffer(b"".join(ids), "<u4")
             self.starts[self.known + 1 : len(self.numbers) + 1] = begin + stops
             self.known = len(self.numbers)
         return found
@@ -69,7 +74,12 @@ class WordTokens:
         return self.ids[np.repeat(self.starts[numbers] - before, sizes) + np.arange(sizes.sum())]
 
 
-def word_end_encoder(vocabulary: str) -> Callable[[list[str]], list[list[int]]]:
+def packed(ids: list[int]) -> bytes:
+    """Token ids as little-endian 32-bit numbers."""
+    return pack(f"<{len(ids)}I", *ids)
+
+
+def word_end_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
     """An encoder for the JSON text of a ``tokenizers`` vocabulary that splits by a pattern, then into bytes.
 
     Words differ far more in case and punctuation than in the parts that the
@@ -85,19 +95,19 @@ def word_end_encoder(vocabulary: str) -> Callable[[list[str]], list[list[int]]]:
     special = [t["content"] for t in settings["added_tokens"]]
     parts = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
     to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-    known: dict[str, list[int]] = {}
+    known: dict[str, bytes] = {}
 
-    def encode(words: list[str]) -> list[list[int]]:
+    def encode(words: list[str]) -> list[bytes]:
         plain = tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
         if len(plain) != len(words) or any(s in w for w in words if "<" in w for s in special):  # odd blanks, special tokens
-            return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            return [packed(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         found = [parts.findall(w) for w in plain]
         if len(known) > REMEMBERED:
             known.clear()
         if new := list({p for word in found for p in word if p not in known}):
             spelt = to_bytes.pre_tokenize_str(" ".join(new))[0][0].split("\u0120")  # its sign for a blank
-            known.update(zip(new, ([t.id for t in tokenizer.model.tokenize(p)] for p in spelt), strict=True))
-        return [[i for p in word for i in known[p]] for word in found]
+            known.update(zip(new, (packed([t.id for t in tokenizer.model.tokenize(p)]) for p in spelt), strict=True))
+        return [b"".join([known[p] for p in word]) for word in found]
 
     return encode
 
