@@ -25,7 +25,7 @@ from sdkpulse.llm.tokens import word_end_tokens
 
 WINDOW = 4096
 END = 2
-SHARD_TOKENS = 1_000_000
+SHARD_TOKENS = 500_000
 #: The seed's rarest words that are looked up.
 QUERY_TERMS = 48
 K1, B = 1.2, 0.75
@@ -48,7 +48,7 @@ def tokenize(documents: DataFrame, vocabulary: str, end: int = END) -> DataFrame
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_end_tokens(vocabulary)
         last = np.array([end], "<u4")
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
             ids = []
             for text in batch.column(1):
                 found = _lower(text.as_py() or "").replace("\n", " ").split(" ")

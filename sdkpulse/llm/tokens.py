@@ -15,7 +15,7 @@ from struct import pack
 import numpy as np
 
 #: Words remembered by a process before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 class _Numbers(dict):
