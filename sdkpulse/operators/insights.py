@@ -207,18 +207,20 @@ def session_length_quantiles(
 
 
 def approx_users(
-    events: DataFrame, grain: str = "day", by: tuple[str, ...] = (), rsd: float = 0.01
+    events: DataFrame, grain: str = "day", by: tuple[str, ...] = (), log_size: int = 14
 ) -> DataFrame:
     """Estimated distinct users and sessions per period and app (plus ``by``).
 
-    HyperLogLog++ sketches merge across tasks, so a long range or a hot app
+    HyperLogLog sketches merge across tasks, so a long range or a hot app
     costs one sketch per group per task and no shuffle of distinct values.
+    A sketch has at most ``2 ** log_size`` slots (an error of 0.7 % at 14) and
+    is as small as its group while that is small.
     A session is the 64-bit hash of its (token, session) pair.
     """
     df = with_period(events, grain)
     return df.groupBy("period_start", "appkey", *by).agg(
-        F.approx_count_distinct("token", rsd).cast("double").alias("users_est"),
-        F.approx_count_distinct(F.xxhash64("token", "session"), rsd)
+        F.hll_sketch_estimate(F.hll_sketch_agg("token", log_size)).cast("double").alias("users_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("token", "session"), log_size))
         .cast("double")
         .alias("sessions_est"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from sdkpulse.functions.periods import expiry_cutoff
@@ -156,3 +157,30 @@ def test_durations_ignore_daylight_saving(spark):
     ]})
     assert rows(U.session_durations(ev), "seconds") == {(7200,)}
     assert ev.filter(F.hour("utc_ts") == 1).count() == 1
+
+
+def test_stream_keeps_lines_of_files_without_a_date(spark, sf0001, scratch):
+    from sdkpulse.streaming.ingest_stream import ingest_batch, read_ingested
+
+    lines = spark.read.parquet(f"{sf0001}/log_lines.parquet").where("value like 'PAGEVIEW%'").limit(200)
+    undated = lines.withColumn("path", F.lit("input/2024/04/c1.sdk_ios_log.txt"))
+    both = lines.unionByName(undated)
+    ingest_batch(spark, both, 0, scratch)
+    got, expected = read_ingested(spark, scratch), ingest.ingest_log_lines(both)
+    assert got.where("log_date is null").count() > 0
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+@pytest.mark.parametrize("name", ["user_sessions", "component_user_sessions", "country_distribution"])
+def test_estimates_stay_close_to_exact_counts(spark, sf0001, name):
+    from sdkpulse.jobs import reports
+
+    estimate = {"user_sessions": "approx_active_users", "component_user_sessions": "approx_component_users",
+                "country_distribution": "approx_country_users"}[name]
+    exact, near = getattr(reports, name)(spark, sf0001, grain="month"), getattr(reports, estimate)(spark, sf0001, grain="month")
+    keys = [c for c in exact.columns if c in near.columns and c not in ("users", "sessions")]
+    joined = exact.join(near, [exact[k].eqNullSafe(near[k]) for k in keys])
+    assert joined.count() == exact.count() == near.count()
+    for count in ("users", "sessions"):
+        off = F.abs(F.col(count) - F.col(f"{count}_est")) > F.greatest(0.05 * F.col(count), F.lit(2))
+        assert joined.where(off).count() == 0
