@@ -36,7 +36,7 @@ LOG_INGEST_DAILY = INGESTED_LINES + "\nSELECT * FROM ingested"
 CLEAN_EVENTS = CLEAN_ARCHIVE + "\nSELECT * FROM clean"
 
 CLEAN_LOG_EXPORT = CLEAN_ARCHIVE + """
-SELECT log_date, concat_ws('||', cmd, appkey, CASE WHEN cmd = 'EVENT' THEN componentkey END,
+SELECT log_date, concat_ws('||', cmd, appkey, CASE WHEN cmd = 'EVENT' THEN coalesce(componentkey, '') END,
   session, strftime(utc_ts, '%Y%m%d%H%M%S'), strftime(local_ts, '%Y%m%d%H%M%S'), token,
   country, language, device, osversion, resolution, appversion) AS value
 FROM clean"""

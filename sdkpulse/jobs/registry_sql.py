@@ -37,7 +37,7 @@ COMPONENT_REGISTRY_MERGE = (
 
 
 def _export(component: bool) -> str:
-    keys = "appkey, componentkey, token" if component else "appkey, token"
+    keys = "appkey, coalesce(componentkey, ''), token" if component else "appkey, token"
     merge = COMPONENT_REGISTRY_MERGE if component else APP_REGISTRY_MERGE
     body = merge.rsplit("\nSELECT * FROM merged", 1)[0]
     return body + f"""
@@ -147,3 +147,19 @@ def _rejects(component: bool) -> str:
 
 REGISTRY_REJECTS = _rejects(False)
 COMPONENT_REGISTRY_REJECTS = _rejects(True)
+
+USER_PROFILES = APP_REGISTRY_MERGE.rsplit("\nSELECT * FROM merged", 1)[0] + f""",
+active AS (
+  SELECT appkey, token, max(log_date) AS last_event, count(DISTINCT log_date) AS active_days,
+    count(DISTINCT session) AS sessions, count(*) FILTER (cmd IN ('PAGEVIEW', 'STARTSESS')) AS page_views
+  FROM clean GROUP BY ALL
+), latest AS (
+  SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY appkey, token ORDER BY utc_ts DESC, log_date DESC,
+    local_ts DESC, country DESC, language DESC, device DESC, osversion DESC, resolution DESC, appversion DESC) = 1
+)
+SELECT m.appkey, m.token, m.first_date, greatest(m.first_date, a.last_event) AS last_date,
+  CAST({ARCHIVE_END} - greatest(m.first_date, a.last_event) AS INTEGER) AS idle_days,
+  coalesce(a.active_days, 0) AS active_days, coalesce(a.sessions, 0) AS sessions, coalesce(a.page_views, 0) AS page_views,
+  {", ".join(f"CASE WHEN l.token IS NULL THEN m.{d} ELSE l.{d} END AS {d}" for d in
+             ("country", "language", "device", "osversion", "resolution", "appversion"))}
+FROM merged m LEFT JOIN active a USING (appkey, token) LEFT JOIN latest l USING (appkey, token)"""

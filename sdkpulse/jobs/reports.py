@@ -19,6 +19,7 @@ from sdkpulse.jobs.common import (
 from sdkpulse import schema as S
 from sdkpulse.operators import components as C
 from sdkpulse.operators import insights as I
+from sdkpulse.operators import journeys as J
 from sdkpulse.operators import usage as U
 from sdkpulse.operators.cleaning import normalize_dimensions
 from sdkpulse.operators.periods import select_period
@@ -278,3 +279,14 @@ def approx_country_users(spark: SparkSession, folder: str, grain: str = "day") -
 def report_export(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
     """Hour-of-day report as the dashboard's ``folder, value`` text lines."""
     return hour_report_lines(U.hour_sessions(_events(spark, folder), grain), grain)
+
+
+def component_flow(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """How often one component is touched right after another in the same session."""
+    return J.component_flow(_touches(spark, folder), grain)
+
+
+def user_profiles(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """First and last day seen, activity totals and latest device of every app user."""
+    as_of = as_of or archive_last_day(spark, folder)
+    return J.user_profiles(merged_registry(spark, folder, as_of=as_of), _events(spark, folder), as_of)

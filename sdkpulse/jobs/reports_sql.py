@@ -254,3 +254,16 @@ by_version AS (
 totals AS (SELECT {_P}, appkey, count(DISTINCT token) AS app_users FROM clean GROUP BY ALL)
 SELECT v.period_start, v.appkey, v.appversion, v.users, t.app_users, v.users / t.app_users AS share
 FROM by_version v JOIN totals t USING (period_start, appkey)"""
+
+COMPONENT_FLOW = CLEAN_ARCHIVE + """,
+touches AS (
+  SELECT DISTINCT /*period*/log_date AS period_start, appkey, token, session, utc_ts, componentkey FROM clean WHERE cmd = 'EVENT'
+), steps AS (
+  SELECT *, lead(componentkey) OVER w AS to_component, lead(utc_ts) OVER w AS following
+  FROM touches WINDOW w AS (PARTITION BY period_start, appkey, token, session ORDER BY utc_ts, componentkey NULLS LAST)
+), counted AS (
+  SELECT period_start, appkey, componentkey AS from_component, to_component, count(*) AS steps,
+    count(DISTINCT (token, session)) AS sessions
+  FROM steps WHERE following IS NOT NULL GROUP BY ALL
+)
+SELECT *, steps / sum(steps) OVER (PARTITION BY period_start, appkey, from_component) AS share FROM counted"""

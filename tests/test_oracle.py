@@ -11,6 +11,8 @@ from sdkpulse.jobs.sql_common import at_grain
 from tests.oracle import assert_same, connect
 
 CASES = {
+    "user_profiles": (reports.user_profiles, registry_sql.USER_PROFILES),
+    "component_flow": (reports.component_flow, reports_sql.COMPONENT_FLOW),
     "raw_log_scan": (ingest.raw_log_scan, ingest_sql.RAW_LOG_SCAN),
     "grade_log_lines": (ingest.grade_log_lines, ingest_sql.GRADE_LOG_LINES),
     "log_quality": (ingest.log_quality, ingest_sql.LOG_QUALITY),
