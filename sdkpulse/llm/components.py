@@ -11,7 +11,7 @@ def _below(links: DataFrame) -> DataFrame:
     """The links as distinct rows ``node > other``."""
     return links.where("node != other").select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    ).distinct()
+    ).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def judge(measured: DataFrame) -> DataFrame:
         "base_failed": base_failed(),
         "_lang": F.coalesce("lang", F.lit("")),
         "_size": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))),
-    })
+    })
 
     def bands(name: str, *group: str) -> DataFrame:
         quartiles = F.struct(*[F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES])

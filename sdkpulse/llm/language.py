@@ -95,7 +95,7 @@ def identify(pages: DataFrame, model: Model) -> DataFrame:
     rows = pages.select(
         F.col("page_id").cast("long"), host.alias("host"), F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"), F.regexp_extract(host, r"([^.]+)$", 1).alias("suffix"),
         F.nullif(declared, F.lit("")).alias("declared"), visible_text(F.coalesce("html", F.lit(""))).cast("binary").alias("text"),
-    )
+    )
     names, n = model.languages, len(model.languages)
     if not n:
         nothing = F.lit(None).cast("string")

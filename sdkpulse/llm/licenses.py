@@ -132,6 +132,6 @@ def scan(documents: DataFrame) -> DataFrame:
     found = matches.groupBy("doc_id").agg(
         F.count(named).alias("n_base"), F.min(named).alias("first_word"), F.max(named).alias("last_word"),
         joined(F.when(F.col("name"), F.col("label"))).alias("base_labels"), joined(F.col("label")).alias("labels"), F.max("score").alias("score"),
-    )
+    )
     out = rows.select("doc_id", "n_words").join(found.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
     return out.drop("_doc").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})

@@ -162,7 +162,7 @@ def _contexts(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
             "r.anchor", "doc_id", "r.start", "r.windows", "r.lead",
             F.substring("text", (F.col("r.start") + 1).cast("int"), F.col("r.windows") + F.lit(length - 1)).alias("bytes"),
         )
-    )
+    )
 
 
 def _compare(data: np.ndarray, hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
