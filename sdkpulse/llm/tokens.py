@@ -79,35 +79,50 @@ def packed(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
+def _byte_signs() -> dict[str, int]:
+    """The sign that byte-level vocabularies write for each byte: itself if it can be seen, else one from U+0100 on."""
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in seen]
+    return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 def word_end_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
-    """An encoder for the JSON text of a ``tokenizers`` vocabulary that splits by a pattern, then into bytes.
+    """An encoder for the JSON text of a ``tokenizers`` vocabulary that splits by a pattern, then into bytes, and marks word ends.
 
-    Words differ far more in case and punctuation than in the parts that the
-    pattern finds, so the model sees each part once.
+    All words go through the merges in one call.  A zero byte after each part
+    stands for the word end; it joins the byte before it ahead of all merges.
     """
     import regex
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
-    from tokenizers.pre_tokenizers import ByteLevel
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks of all cores
     tokenizer = Tokenizer.from_str(vocabulary)
     settings = json.loads(vocabulary)
     special = [t["content"] for t in settings["added_tokens"]]
-    parts = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-    to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-    known: dict[str, bytes] = {}
+    parts = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| ")
+    signs, suffix = _byte_signs(), settings["model"]["end_of_word_suffix"]
+
+    def spelt(token: str) -> bytes:
+        plain = token.removesuffix(suffix)
+        return bytes(map(signs.__getitem__, plain)) + b"\0" * (plain != token)
+
+    tokens = sorted((n, spelt(t)) for t, n in settings["model"]["vocab"].items() if t not in special)
+    tokens.sort(key=lambda t: not (len(t[1]) == 2 and t[1].endswith(b"\0")))
+    ids = np.array([n for n, _ in tokens], "<u4")
+    ranks = {t: rank for rank, (_, t) in enumerate(tokens)}
+    merges = Encoding("word ends", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+    blank = ranks[b" \0"]
 
     def encode(words: list[str]) -> list[bytes]:
-        plain = tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
-        if len(plain) != len(words) or any(s in w for w in words if "<" in w for s in special):  # odd blanks, special tokens
+        text = " ".join(words)
+        plain = text.lower() if text.isascii() else tokenizer.normalizer.normalize_str(text)
+        if plain.count(" ") != len(words) - 1 or "\0" in text or ("<" in text and any(s in text for s in special)):  # odd blanks, special tokens
             return [packed(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        found = [parts.findall(w) for w in plain]
-        if len(known) > REMEMBERED:
-            known.clear()
-        if new := list({p for word in found for p in word if p not in known}):
-            spelt = to_bytes.pre_tokenize_str(" ".join(new))[0][0].split("\u0120")  # its sign for a blank
-            known.update(zip(new, (packed([t.id for t in tokenizer.model.tokenize(p)]) for p in spelt), strict=True))
-        return [b"".join([known[p] for p in word]) for word in found]
+        found = merges.encode_to_numpy("\0".join([*parts.findall(plain), " ", ""]), disallowed_special=())
+        stops = np.flatnonzero(found == blank)
+        all_ids, stops = ids[found].tobytes(), (4 * stops).tolist()
+        return [all_ids[start:stop] for start, stop in zip([0, *(s + 4 for s in stops)], stops)]
 
     return encode
 
