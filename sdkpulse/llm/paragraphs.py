@@ -3,11 +3,17 @@
 A paragraph is a line of text with at least ``SHINGLE`` words.  Each one has a
 hash for every band of ``ROWS`` MinHash values; with ``BANDS`` bands, 99.9 % of
 the pairs at similarity 0.8 share a band.  Paragraphs that share one are
-compared exactly: in each band a few *pivots* meet all others, and those that
-no pivot resembles become pivots themselves, until every paragraph has a link
-or has met the whole band.  So a large group of near copies costs a few
-comparisons for each copy.  Links lead to components, of which the first
-paragraph in the corpus stays.
+compared exactly, but not all with all: in each band a few *pivots* meet the
+others, and those that no pivot resembles supply the next, more numerous
+pivots.  So a large group of near copies costs a few comparisons for each copy.
+Links lead to components; where a band still holds several, their members are
+compared across, so none is split that a link would join.
+
+Before two paragraphs meet, their sketches do: the parity, in each of 512 bins,
+of how many shingles fall there.  Sketches differ in no more bins than the sets
+differ in shingles, so a pair whose sketches are too far apart is not similar.
+
+The first paragraph of a component in the corpus stays.
 """
 
 from __future__ import annotations
@@ -26,6 +32,9 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 10, 3
 PIVOTS = 8
+#: By how much pivots grow more numerous each time.
+MORE_PIVOTS = 16
+SKETCH_BITS = 512
 
 _RNG = np.random.default_rng(99)
 _FACTORS = _RNG.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -34,8 +43,10 @@ _OFFSETS = _RNG.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
 
 def _shingles(paragraph: bytes) -> np.ndarray:
     """The distinct hashes of a paragraph's word shingles."""
-    words = paragraph.split(b" ")
-    return np.unique(np.array([xxhash.xxh64_intdigest(b" ".join(words[i : i + SHINGLE])) for i in range(len(words) - SHINGLE + 1)], np.uint64))
+    words = np.frombuffer(b"".join(map(xxhash.xxh64_digest, paragraph.split(b" "))), ">u8").astype(np.uint64)
+    size = len(words) - SHINGLE + 1
+    values = sum(words[i : i + size] * _FACTORS[i] for i in range(SHINGLE))
+    return np.unique(values ^ (values >> np.uint64(29)))
 
 
 def paragraphs(documents: DataFrame) -> DataFrame:
@@ -65,37 +76,70 @@ def _bands(rows: DataFrame) -> DataFrame:
     return rows.select("id", F.col("words").cast("binary")).mapInArrow(bands, "band long, id long")
 
 
+def _sets(rows: DataFrame) -> DataFrame:
+    """``(id, shingles, sketch)`` of each paragraph."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_shingles(words.as_py()) for words in batch.column(1)]
+            parity = [np.packbits(np.bincount(s % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1).view(np.int64) for s in found]
+            lists = [pa.array([s.view(np.int64) for s in column], pa.list_(pa.int64())) for column in (found, parity)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], names=["id", "shingles", "sketch"])
+
+    return rows.select("id", F.col("words").cast("binary")).mapInArrow(sets, "id long, shingles array<long>, sketch array<long>")
+
+
 def _similar(a: Column, b: Column, least: float) -> Column:
     """Whether two arrays of distinct values have at least this Jaccard similarity."""
     both = F.size(F.array_intersect(a, b))
     return both >= least * (F.size(a) + F.size(b) - both)
 
 
-def similar_paragraphs(rows: DataFrame, least: float = SIMILAR) -> DataFrame:
-    """Links ``(a, b)`` between the ids of different paragraphs that connect those at ``least`` similarity or more."""
+def _may_be_similar(least: float) -> Column:
+    """Whether the sketches of ``size, sketch`` and ``other_size, other_sketch`` leave this similarity possible."""
+    bins = [F.bit_count(F.get("sketch", i).bitwiseXOR(F.get("other_sketch", i))) for i in range(SKETCH_BITS // 64)]
+    return sum(bins[1:], bins[0]) * (1 + least) <= (F.col("size") + F.col("other_size")) * (1 - least) + 1e-6
+
+
+def similar_components(rows: DataFrame, least: float = SIMILAR) -> DataFrame:
+    """``(node, component)``: the ids of different paragraphs that links at ``least`` similarity or more connect."""
     bands = _bands(rows)
     shared = keep(bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("band"), "shared-bands")
     members = keep(bands.join(shared, "band").distinct(), "band-members")
-
-    @F.udf("array<long>", useArrow=False)
-    def shingles(words: str) -> list[int]:
-        return _shingles(words.encode()).view(np.int64).tolist()
-
-    candidates = members.select("id").distinct()
-    texts = rows.select("id", "words").join(candidates, "id", "left_semi").groupBy("id").agg(F.first("words").alias("words"))
-    texts = keep(texts.select("id", shingles("words").alias("shingles")), "shingles")
-
-    waiting, links = members, None
-    while not waiting.isEmpty():
-        pivots = keep(waiting.groupBy("band", F.pmod("id", F.lit(PIVOTS)).alias("_")).agg(F.min("id").alias("pivot")).drop("_"), "pivots")
-        pairs = members.join(pivots, "band").where("id != pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        pairs = pairs.join(texts.toDF("a", "of_a"), "a").join(texts.toDF("b", "of_b"), "b")
-        found = keep(pairs.where(_similar(F.col("of_a"), F.col("of_b"), least)).select("a", "b"), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        linked = found.select(F.col("a").alias("id")).unionByName(found.select(F.col("b").alias("id"))).distinct()
-        waiting = waiting.join(pivots.withColumnRenamed("pivot", "id"), ["band", "id"], "left_anti").join(linked, "id", "left_anti")
-        waiting = keep(waiting, "waiting-paragraphs")
-    return links if links is not None else members.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    texts = rows.select("id", "words").join(members.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.first("words").alias("words"))
+    texts = keep(_sets(texts), "shingles")
+    members = keep(members.join(texts.select("id", F.size("shingles").alias("size"), "sketch"), "id"), "band-sketches")
+
+    def links(some: DataFrame, others: DataFrame, condition: str) -> DataFrame:
+        """Similar pairs ``(a, b)`` of paragraphs in the same band."""
+        others = others.select("band", *[F.col(c).alias(f"other_{c}") for c in others.columns if c != "band"])
+        pairs = some.join(others, "band").where(F.expr(condition) & _may_be_similar(least))
+        pairs = pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+        sets = texts.select("id", "shingles")
+        pairs = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+        return keep(pairs.where(_similar(F.col("of_a"), F.col("of_b"), least)).select("a", "b"), "similar-pairs")
+
+    waiting, found, n = members, None, PIVOTS
+    while found is None or not waiting.isEmpty():
+        pivots = waiting.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(n)).alias("_")).agg(F.min(F.struct("id", "size", "sketch")).alias("pivot"))
+        pivots = keep(pivots.select("band", "pivot.*"), "pivots")
+        new = links(members, pivots, "id != other_id")
+        found = new if found is None else found.unionByName(new)
+        linked = new.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        waiting = keep(waiting.join(pivots.select("band", "id"), ["band", "id"], "left_anti").join(linked, "id", "left_anti"), "waiting-paragraphs")
+        n *= MORE_PIVOTS
+
+    components = keep(connected_components(found), "paragraph-components")
+    # Paragraphs without a link were pivots in all their bands, so only linked ones can have missed each other.
+    members = members.join(components.withColumnRenamed("node", "id"), "id")
+    sizes = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("n"))
+    members = keep(members.join(largest.where("n > 1").drop("n"), "band"), "divided-bands")
+    across = links(members.where("component != largest"), members, "component != other_component")
+    for side in ("a", "b"):
+        across = across.join(components.toDF(side, f"of_{side}"), side)
+    merged = connected_components(across.select("of_a", "of_b")).toDF("component", "merged")
+    return components.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def repeated_paragraphs(documents: DataFrame, least: float = SIMILAR) -> DataFrame:
@@ -107,7 +151,7 @@ def repeated_paragraphs(documents: DataFrame, least: float = SIMILAR) -> DataFra
     part; rows that repeat a document are copies of it.
     """
     rows = paragraphs(documents)
-    components = connected_components(similar_paragraphs(rows, least)).withColumnRenamed("node", "id")
+    components = similar_components(rows, least).withColumnRenamed("node", "id")
     places = rows.select("doc_id", "place", "id").join(components, "id", "left")
     places = keep(places.select("doc_id", "place", F.coalesce("component", "id").alias("component")), "paragraph-places")
     groups = places.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
