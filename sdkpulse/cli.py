@@ -45,6 +45,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", dest="as_of")
     parser.add_argument("--day")
     parser.add_argument("--target", help="a day of the week or month to report")
+    parser.add_argument("--runmode", choices=["hour", "day", "week", "month"], help="which usage reports to run")
+    parser.add_argument("--today", help="the current day, for usage reports")
     parser.add_argument("--keep-months", type=int, help="months for which the registries keep a user")
     parser.add_argument("--component-keep-months", type=int, help="the same for component users in a batch")
     parser.add_argument("--store", help="folder for registries, batches and their state")
@@ -55,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     accepted = inspect.signature(fn).parameters
     kwargs = {k: v for k, v in (("grain", args.grain), ("as_of", args.as_of), ("day", args.day),
                                 ("store", args.store), ("target", args.target), ("keep_months", args.keep_months),
+                                ("runmode", args.runmode), ("today", args.today),
                                 ("component_keep_months", args.component_keep_months)) if v is not None and k in accepted}
     spark = SparkSession.builder.appName(f"sdkpulse-{args.job}").getOrCreate()
     result = fn(spark, args.folder, **kwargs)

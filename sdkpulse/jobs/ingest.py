@@ -8,7 +8,7 @@ from sdkpulse.jobs.common import clean_archive, ingested_lines
 from sdkpulse.operators import ingest
 from sdkpulse.sources import tables
 from sdkpulse.sources.clean_log import clean_log_lines
-from sdkpulse.sources.raw_logs import with_log_date
+from sdkpulse.sources.raw_logs import collector_file_lines, with_log_date
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,6 +20,11 @@ def raw_log_scan(spark: SparkSession, folder: str) -> DataFrame:
     return with_log_date(tables.log_lines(spark, folder)).select("path", "line_no", "log_date", "value")
 
 
+def raw_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the collector files, numbered within its file."""
+    return collector_file_lines(tables.log_files(spark, folder))
+
+
 def grade_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Level and error of every raw line."""
     return ingest.grade_log_lines(tables.log_lines(spark, folder))

@@ -18,11 +18,14 @@ Raw input is never deleted.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sdkpulse.functions.periods import period_bounds
+from sdkpulse.functions.times import two_digits
 from sdkpulse.operators import components as C
 from sdkpulse.operators import usage as U
 from sdkpulse.operators.ingest import (
@@ -39,6 +42,15 @@ from sdkpulse.sources.registry_store import publish_registry, published_versions
 from sdkpulse.sources.reports import hour_report_lines, write_period, write_report_text
 
 
+REPORTS = (
+    "new_users", "user_sessions", "frequency", "hour_sessions", "session_length", "page_views",
+    "device_distribution", "country_distribution", "component_new_users", "component_user_sessions",
+    "component_frequency", "component_hour_sessions",
+)
+#: What a daily batch stores as reports.
+DAILY_REPORTS = ("log_count", "app_keys", "component_keys", *REPORTS)
+
+
 def period_reports(events: DataFrame, app_registry: DataFrame, component_registry: DataFrame,
                    grain: str) -> dict[str, DataFrame]:
     """The twelve reports of a period, keyed by name, over events already limited to it."""
@@ -59,15 +71,16 @@ def period_reports(events: DataFrame, app_registry: DataFrame, component_registr
     }
 
 
-def _write_reports(spark: SparkSession, store: str, reports: dict[str, DataFrame], grain: str,
-                   start: dt.date) -> list[tuple[str, str]]:
+def write_reports(spark: SparkSession, store: str, reports: dict[str, DataFrame], grain: str,
+                  start: dt.date) -> list[tuple[str, str]]:
+    """Write the reports of one period; ``grain`` is also ``hour``, for a day that is not over."""
     written = []
     for name, df in reports.items():
         # New-user reports come from the whole registry: only this period is written.
         path = f"{store}/reports/{grain}/{name}"
         write_period(df, path, "period_start", start)
         written.append((name, path))
-        if name == "hour_sessions":
+        if name == "hour_sessions" and grain != "hour":
             write_report_text(spark, hour_report_lines(spark.read.parquet(path).filter(
                 F.col("period_start") == F.lit(start)), grain), f"{store}/text")
     return written
@@ -87,6 +100,21 @@ def _summary(spark: SparkSession, outputs: list[tuple[str, str, str, object]]) -
     return out
 
 
+def output_lines(name: str, rows: DataFrame) -> DataFrame:
+    """``output, value`` for each row: its fields but for the period's date, separated by tabs."""
+    fields = [two_digits(F.col(c)) if c == "hour" else F.col(c).cast("string")
+              for c in rows.columns if c not in ("period_start", "log_date")]
+    return rows.select(F.lit(name).alias("output"), F.concat_ws("\t", *[F.coalesce(f, F.lit("")) for f in fields]).alias("value"))
+
+
+def report_lines(spark: SparkSession, store: str, grain: str, start: dt.date, names: Iterable[str]) -> DataFrame:
+    """The lines of stored reports of one period."""
+    folder = f"{store}/reports/{grain}"
+    parts = [output_lines(name, spark.read.parquet(
+        f"{folder}/{name}/{'log_date' if name == 'log_count' else 'period_start'}={start.isoformat()}")) for name in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def ensure_registry(spark: SparkSession, root: str, as_of: dt.date, stored: DataFrame,
                     history: DataFrame, keep_months: int, component: bool) -> DataFrame:
     """The registry as of exactly ``as_of``: the version published for that day, or one built from history.
@@ -103,16 +131,17 @@ def ensure_registry(spark: SparkSession, root: str, as_of: dt.date, stored: Data
 def run_daily(
     spark: SparkSession, lines: DataFrame, day: dt.date, store: str,
     stored_app: DataFrame, stored_component: DataFrame, history: DataFrame,
-    keep_months: int = 36, component_keep_months: int = 36,
+    keep_months: int = 36, component_keep_months: int = 36, previous: dt.date | None = None,
 ) -> DataFrame:
     """Run the daily batch for the file date ``day``; returns what it wrote.
 
-    ``lines`` are raw lines (``path, line_no, value``) of the day's files;
-    ``history`` is the clean log before ``day``, used only when no registry
-    version of the day before has been published yet.  A day without lines
-    gives outputs without rows.
+    ``lines`` are raw lines (``path, line_no, value``) of the day's files.  The
+    registries continue from the version of ``previous``, by default the day
+    before; if it has not been published, they are built from the stored
+    registries and ``history``, the clean log before ``day``.  A day without
+    lines gives outputs without rows.
     """
-    yesterday = day - dt.timedelta(days=1)
+    previous = previous or day - dt.timedelta(days=1)
     # 0. parse the day's raw text once; every later step reads typed columns
     staged = f"{store}/_parsed"
     write_period(parse_log_lines(lines), staged, "log_date", day)
@@ -128,15 +157,17 @@ def run_daily(
     registries = {}
     for component, stored, months in ((False, stored_app, keep_months), (True, stored_component, component_keep_months)):
         root = f"{store}/registry/{'component' if component else 'app'}"
-        prev = ensure_registry(spark, root, yesterday, stored, history, months, component)
-        merged = merge_registry(expire_registry(prev, day, months), todays, component)
+        base, events = stored, history.unionByName(todays)
+        if previous in published_versions(spark, root):
+            base, events = read_registry(spark, root, previous, component), todays
+        merged = merge_registry(expire_registry(base, day, months), events, component)
         registries[component] = publish_registry(spark, merged, root, day, component)
     # 4. key catalogues
     write_period(U.app_keys(todays, "day"), f"{store}/reports/day/app_keys", "period_start", day)
     write_period(U.component_keys(todays, "day"), f"{store}/reports/day/component_keys", "period_start", day)
     # 5. the twelve daily reports
     reports = period_reports(todays, registries[False], registries[True], "day")
-    written = _write_reports(spark, store, reports, "day", day)
+    written = write_reports(spark, store, reports, "day", day)
     outputs = [("log_count", f"{store}/reports/day/log_count", "log_date", day),
                ("quarantine", f"{store}/quarantine", "log_date", day),
                ("clean_log", f"{store}/clean", "log_date", day),
@@ -167,5 +198,5 @@ def run_period(
             (False, stored_app, keep_months), (True, stored_component, component_keep_months))
     }
     reports = period_reports(events.drop("period_start"), registries[False], registries[True], grain)
-    written = _write_reports(spark, store, reports, grain, start)
+    written = write_reports(spark, store, reports, grain, start)
     return _summary(spark, [(n, p, "period_start", start) for n, p in written])

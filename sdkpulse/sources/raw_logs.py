@@ -15,6 +15,10 @@ LOG_DATE_IN_NAME = r"(?:^|/)[^/]*?([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$"
 # Collector files of the SDK logs, by name.
 RAW_LOG_NAME_GLOB = "*.sdk_*_log.*"
 
+# Where collectors put a day's file: the folder has the year and month of the date in the name.
+COLLECTOR_FILE = r"^input/([0-9]{4})/([0-9]{2})/(?![_.])[^/]*\.sdk_[^/]*_log\.\1-\2-[0-9]{2}\.txt\z"
+LINE_END = r"\r\n|\r|\n"
+
 
 def date_text_from_path(path: Column) -> Column:
     """The first ``yyyy-MM-dd`` text in the base name of ``path`` ('' if none)."""
@@ -80,3 +84,15 @@ def read_raw_logs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             "value",
         )
     )
+
+
+def collector_file_lines(files: DataFrame) -> DataFrame:
+    """``path, line_no, log_date, value`` for every line of collector files given as ``path, content``.
+
+    Files elsewhere, hidden ones and those still being written give no lines.
+    """
+    dated = date_from_text(F.substring("path", -14, 10)).isNotNull()
+    whole = files.filter(F.col("path").rlike(COLLECTOR_FILE) & dated & (F.col("content") != ""))
+    lines = F.split(F.regexp_replace("content", rf"(?:{LINE_END})\z", ""), LINE_END, -1)
+    numbered = whole.select("path", F.posexplode(lines).alias("place", "value"))
+    return with_log_date(numbered.select("path", (F.col("place") + 1).cast("long").alias("line_no"), "value"))

@@ -4,6 +4,7 @@
 ``app_events``          typed events of earlier days (the archive)
 ``app_registry``        stored first-seen registry of app users (text fields)
 ``component_registry``  the same for component users
+``log_files``           whole collector files with their path
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "log_lines").select("path", "line_no", "value")
 
 
+def log_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "log_files").select("path", "content")
+
+
 def app_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "app_events")
 
