@@ -1,12 +1,16 @@
 """Interleave sources so that every stretch of the corpus has the target mixture.
 
-Documents of a source form blocks.  Slots of a cycle are shared out by target
-weight, and each block of a source with ``n`` of the cycle's ``N`` slots gets a
-window of slots: block ``j`` is released at ``floor(j N / n)`` and due at
-``ceil((j + 1) N / n)``.  Slots go to the released block with the earliest
-deadline, which meets every deadline, so at any slot each source is less than
-one block away from its share.  The cycle then repeats: a schedule of ``N``
-rows orders any number of documents, by joins and windows alone.
+Documents of a source form blocks, and each block gets a slot.  The sources
+are the leaves of a binary tree.  Where a node has served ``n`` blocks, its left
+side has served the whole number nearest to its share of ``n``, by weight, and
+its right side the others.  This can be turned round: a block's number in its
+source gives its number in each node above, and at the root its slot.  So every
+block is placed on its own, from the weights alone, however many there are.
+
+Each node adds half a block of rounding at most, and what comes from above
+shrinks with the share.  Sides of a node weigh about the same, so at any slot a
+source is less than two blocks away from its share, with any number of sources
+and at any length of the corpus.
 
 No document is dropped or repeated.  Where a source has run out, the others go
 on in the same order.
@@ -16,7 +20,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-CYCLE = 1000
+#: Parts of the whole that weights are rounded to; the order of sources repeats after as many slots.
+CYCLE = 1 << 30
+#: Levels of the tree: sources lie at least two of its ``2 ** LEVELS`` places apart.
+LEVELS = 31
 BLOCK = 16
 #: Parts into which each source is cut to number its documents.
 PARTS = 1024
@@ -51,24 +58,33 @@ def shares(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
     return rows.withColumn("cycle", F.sum("slots").over(everything))
 
 
+def paths(shared: DataFrame) -> DataFrame:
+    """``shared`` with ``path``, the way from each source up to the root: ``own`` and ``parent`` slots of each node, and whether it is the ``left`` one.
+
+    Sources lie side by side by size, each as wide as its share, and a node
+    holds those whose middles lie in the same half, quarter and so on.
+    """
+    before = F.sum("slots").over(Window.partitionBy().orderBy(F.desc("slots"), "source")) - F.col("slots")
+    middle = F.expr(f"(2 * before + slots) * {1 << LEVELS} div (2 * cycle)")
+    nodes = shared.withColumn("before", before).withColumn("middle", middle).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
+    nodes = nodes.withColumn("node", F.expr(f"shiftright(middle, {LEVELS} - level)"))
+    nodes = nodes.withColumn("own", F.sum("slots").over(Window.partitionBy("level", "node")))
+    nodes = nodes.withColumn("parent", F.lag("own").over(Window.partitionBy("source").orderBy("level")))
+    step = F.struct((-F.col("level")).alias("depth"), *[F.col(c).cast("decimal(12,0)").alias(c) for c in ("own", "parent")], (F.col("node") % 2 == 0).alias("left"))
+    # A node that is all of its parent changes nothing.
+    return nodes.groupBy("source", "slots", "cycle").agg(F.array_sort(F.collect_list(F.when(F.col("own") < F.col("parent"), step))).alias("path"))
+
+
+def slot_of(block: str, path: str) -> Column:
+    """The slot of a source's block, counted from 0: the first at which each node on the path has served as many."""
+    up = "cast(((2 * n + 1) * s.parent - if(s.left, 1, 0)) div (2 * s.own) as decimal(19,0))"
+    return F.expr(f"cast(aggregate({path}, cast({block} as decimal(19,0)), (n, s) -> {up}) as long)")
+
+
 def schedule(shared: DataFrame) -> DataFrame:
-    """``(source, turn, slot, slots, cycle)``: earliest-deadline-first slots of one cycle for each source's blocks."""
-    released = "floor(next[s] * cycle / sources[s].slots) <= t and next[s] < sources[s].slots"
-    due = "ceil((next[s] + 1) * cycle / sources[s].slots)"
-    pick = f"array_min(transform(filter(numbers, s -> {released.replace('next', 'state.next')}), s -> struct({due.replace('next', 'state.next')} as due, s as s))).s"
-    advance = "transform(state.next, (n, i) -> n + if(i = p, 1L, 0L))"
-    slots = f"""
-        aggregate(sequence(0L, cycle - 1), named_struct('next', transform(numbers, s -> 0L), 'order', cast(array() as array<int>)),
-            (state, t) -> transform(array({pick}), p -> named_struct('next', {advance}, 'order', concat(state.order, array(p))))[0],
-            state -> state.order)"""
-    return (
-        shared.agg(F.array_sort(F.collect_list(F.struct("source", "slots"))).alias("sources"), F.max("cycle").alias("cycle"))
-        .where("size(sources) > 0")
-        .withColumn("numbers", F.expr("sequence(0, size(sources) - 1)"))
-        .select("sources", "cycle", F.posexplode(F.expr(slots)).alias("slot", "s"))
-        .select(F.expr("sources[s].source").alias("source"), F.expr("sources[s].slots").alias("slots"), "cycle", F.col("slot").cast("long").alias("slot"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - F.lit(1))
-    )
+    """``(source, turn, slot, slots, cycle)``: the slots of one cycle, for cycles short enough to list."""
+    turns = paths(shared).withColumn("turn", F.explode(F.expr("sequence(0L, slots - 1)")))
+    return turns.select("source", "turn", slot_of("turn", "path").alias("slot"), "slots", "cycle")
 
 
 def interleave(documents: DataFrame, weights: DataFrame, cycle: int = CYCLE, block: int = BLOCK) -> DataFrame:
@@ -86,19 +102,14 @@ def interleave(documents: DataFrame, weights: DataFrame, cycle: int = CYCLE, blo
     parts = parts.select("_source", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
 
     present = parts.select(F.col("_source").alias("source")).distinct()
-    plan = schedule(shares(present.join(weights, "source", "left"), cycle)).select(
-        *[F.col(c).alias(f"_{c}") for c in ("source", "turn", "slot", "slots", "cycle")]
-    )
-    parts = parts.join(plan.select("_source", "_slots", "_cycle").distinct(), "_source")
+    plan = paths(shares(present.join(weights, "source", "left"), cycle))
+    parts = parts.join(plan.select(F.col("source").alias("_source"), F.col("path").alias("_path")), "_source")
 
     within = Window.partitionBy("_source", "_part").orderBy("_order", "doc_id")
     rows = rows.withColumn("_row", F.row_number().over(within))
     rows = rows.join(parts, ["_source", "_part"]).withColumn("_index", F.col("_before") + F.col("_row") - 1)
     rows = rows.withColumn("_block", F.floor(F.col("_index") / block))
-    rows = rows.withColumn("_turn", F.col("_block") % F.col("_slots"))
-    rows = rows.join(plan.select("_source", "_turn", "_slot"), ["_source", "_turn"])
-    slot = F.floor(F.col("_block") / F.col("_slots")) * F.col("_cycle") + F.col("_slot")
-    return rows.select(*[F.col(f"`{c}`") for c in own], "_block", slot.alias("_slot"), (F.col("_index") % block).alias("_place"))
+    return rows.select(*[F.col(f"`{c}`") for c in own], "_block", slot_of("_block", "_path").alias("_slot"), (F.col("_index") % block).alias("_place"))
 
 
 def in_mixture_order(documents: DataFrame, weights: DataFrame, cycle: int = CYCLE, block: int = BLOCK) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sdkpulse.llm.mixing import in_mixture_order, interleave, schedule, shares, tempered_weights
@@ -41,3 +42,22 @@ def test_every_document_has_one_place(spark):
     assert all(n <= 8 for n in Counter(r["_slot"] for r in got).values())
     assert Counter(map(tuple, in_mixture_order(df, tempered_weights(df, 0.5)).collect())) == Counter(rows)
     assert interleave(df.where("false"), tempered_weights(df, 0.5)).count() == 0
+
+
+@pytest.mark.parametrize("sources", [20, 500, 1500])
+def test_shares_follow_the_given_weights(spark, sources):
+    weight = {str(i): 0.7 / (sources - 1) for i in range(1, sources)} | {"0": 0.3}
+    slots = 12_000
+    rows = spark.createDataFrame([(s, math.ceil(w * slots) + 3) for s, w in weight.items()], "source string, n int")
+    rows = rows.select("source", F.explode(F.sequence(F.lit(1), "n")).alias("i")).select(F.xxhash64("source", "i").alias("doc_id"), "source")
+    weights = spark.createDataFrame(list(weight.items()), "source string, weight double")
+    placed = interleave(rows, weights, block=1).where(F.col("_slot") < slots).select("source", "_slot").collect()
+    assert sorted(r["_slot"] for r in placed) == list(range(slots))
+    served = Counter()
+    for r in sorted(placed, key=lambda r: r["_slot"]):
+        source, slot = r["source"], r["_slot"]
+        # A source is furthest from its share just before and just after its turn.
+        assert abs(served[source] - weight[source] * slot) < 2
+        served[source] += 1
+        assert abs(served[source] - weight[source] * (slot + 1)) < 2
+    assert all(abs(served[s] - w * slots) < 2 for s, w in weight.items())
