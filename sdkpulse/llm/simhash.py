@@ -18,7 +18,7 @@ from math import log2
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sdkpulse.llm.components import connected_components
 from sdkpulse.llm.tables import keep
@@ -46,16 +46,18 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
     return int.from_bytes(np.packbits(counts * 2 > len(hashes), bitorder="little").tobytes(), "little", signed=True)
 
 
-def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every document; a text without words (or null) has fingerprint 0."""
+def fingerprints(documents: DataFrame, shingle: int = SHINGLE, **also: Column) -> DataFrame:
+    """``(doc_id, fingerprint)`` of every document, and the long columns in ``also``; a text without words (or null) has fingerprint 0."""
+    names = ["doc_id", *also, "fingerprint"]
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(t.as_py() or b"", shingle) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=["doc_id", "fingerprint"])
+            *kept, texts = batch.columns
+            found = [fingerprint(t.as_py() or b"", shingle) for t in texts]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(found, pa.int64())], names=names)
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(of, "doc_id long, fingerprint long")
+    texts = documents.select(F.col("doc_id").cast("long"), *[c.alias(name) for name, c in also.items()], F.col("text").cast("binary"))
+    return texts.mapInArrow(of, ", ".join(f"{name} long" for name in names))
 
 
 def _masks(bits: int, most: int) -> list[int]:
@@ -126,20 +128,37 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int
     component that has another.
     """
     prints = keep(fingerprints(documents, shingle), "fingerprints")
-    distinct = keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
+    return _with_first(prints, F.col("doc_id"), distance).select("doc_id", "fingerprint", F.col("first").alias("component_id"))
+
+
+def _with_first(prints: DataFrame, name: Column, distance: int) -> DataFrame:
+    """``prints`` with ``first``, the smallest ``name`` in the component of each row."""
+    distinct = keep(prints.groupBy("fingerprint").agg(F.min(name).alias("least")), "distinct-fingerprints")
     roots = connected_components(close_fingerprints(distinct, distance)).toDF("fingerprint", "root")
     members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     members = keep(members, "fingerprint-roots")
-    named = members.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = keep(members.join(named, "root").select("fingerprint", "component_id"), "fingerprint-components")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = members.groupBy("root").agg(F.min("least").alias("first"))
+    named = keep(members.join(named, "root").select("fingerprint", "first"), "fingerprint-components")
+    return prints.join(named, "fingerprint")
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """The documents without near duplicates: of each component the one with the smallest ``doc_id`` stays.
+    """The documents without near duplicates: of each component exactly one row stays, one with the smallest ``doc_id``.
 
-    Documents without a ``doc_id`` stay too, as nothing can name them.
+    Ids may be missing or repeated, with the same text or another, so rows go
+    by id and a hash of their text.  Rows that agree in both are copies.
     """
-    found = near_duplicates(documents, shingle, distance)
-    gone = found.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return documents.join(gone, F.col("doc_id").cast("long") == F.col("_gone"), "left_anti")
+    digest = F.xxhash64(F.col("text").cast("binary"))
+    prints = keep(fingerprints(documents, shingle, digest=digest), "fingerprints")
+    # A missing id comes last.
+    name = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "digest")
+    found = _with_first(prints, name, distance).withColumn("stays", name.eqNullSafe(F.col("first")))
+    rows = found.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_hash"), "stays")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & digest.eqNullSafe(F.col("_hash"))
+    left = documents.join(rows.where("not stays").distinct(), same, "left_anti")
+    copied = keep(rows.where("stays").groupBy("_id", "_hash").count().where("count > 1").select("_id", "_hash"), "repeated-rows")
+    if copied.isEmpty():
+        return left
+    once = left.join(copied, same, "left_anti")
+    several = left.join(copied, same, "left_semi").withColumns({"_id": F.col("doc_id").cast("long"), "_hash": digest})
+    return once.unionByName(several.dropDuplicates(["_id", "_hash"]).drop("_id", "_hash"))

@@ -8,6 +8,7 @@ import xxhash
 
 from sdkpulse.llm.components import connected_components
 from sdkpulse.llm.simhash import close_fingerprints, fingerprint, keep_one_of_each, near_duplicates
+from sdkpulse.llm.suffix_dedup import without_repeats
 
 
 def roots(nodes, links) -> dict:
@@ -66,3 +67,13 @@ def test_odd_rows(spark):
     assert got == {5: 2, 2: 2, 9: 3, 3: 3, 4: 3, None: None, 8: 8}
     assert {r["doc_id"] for r in keep_one_of_each(df).collect()} == {2, 3, None, 8}
     assert near_duplicates(df.where("false")).count() == 0
+
+
+def test_one_copy_of_a_repeated_row_keeps_its_text(spark):
+    rng = random.Random(8)
+    text = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(80))
+    twice, other, unnamed, alone = text(), text(), text(), text()
+    rows = [(1, twice), (1, twice), (7, twice), (1, other), (7, other), (None, unnamed), (None, unnamed), (9, alone)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    left = without_repeats(keep_one_of_each(df)).collect()
+    assert sorted(r["text"] for r in left) == sorted([twice, other, unnamed, alone])
