@@ -15,6 +15,9 @@ from sdkpulse.llm.jobs import MIXTURE_EXPONENT, vocabulary_file
 from sdkpulse.llm.tables import keep
 from sdkpulse.sources.tables import read_table
 
+#: The column that carries the mixture's order from its stage to packing.
+POSITION = "mixture_position"
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -34,13 +37,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents are put in an order that mixes their sources by target weight."""
-    return mixing.in_mixture_order(docs, mixing.tempered_weights(docs, MIXTURE_EXPONENT))
+    """Documents are put in an order that mixes their sources by target weight, and numbered in it."""
+    return mixing.in_mixture_order(docs, mixing.tempered_weights(docs, MIXTURE_EXPONENT), position=POSITION)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids are packed into sequences, stretch by stretch of the mixture."""
-    return packing.pack(docs, vocabulary_file("word_bpe_49k.json").decode())
+    return packing.pack(docs, vocabulary_file("word_bpe_49k.json").decode(), position=POSITION)
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -112,7 +112,13 @@ def interleave(documents: DataFrame, weights: DataFrame, cycle: int = CYCLE, blo
     return rows.select(*[F.col(f"`{c}`") for c in own], "_block", slot_of("_block", "_path").alias("_slot"), (F.col("_index") % block).alias("_place"))
 
 
-def in_mixture_order(documents: DataFrame, weights: DataFrame, cycle: int = CYCLE, block: int = BLOCK) -> DataFrame:
-    """The documents, unchanged, in the order of the mixture: each file written from them holds a stretch of it."""
+def in_mixture_order(documents: DataFrame, weights: DataFrame, cycle: int = CYCLE, block: int = BLOCK, position: str | None = None) -> DataFrame:
+    """The documents, unchanged, in the order of the mixture: each file written from them holds a stretch of it.
+
+    Readers may take files in any order.  The column ``position``, if named, is
+    added and says where each document belongs.
+    """
     placed = interleave(documents, weights, cycle, block)
-    return placed.repartitionByRange("_slot", "_place").sortWithinPartitions("_slot", "_place").select(*documents.columns)
+    ordered = placed.repartitionByRange("_slot", "_place").sortWithinPartitions("_slot", "_place")
+    added = [(F.col("_slot") * block + F.col("_place")).alias(position)] if position else []
+    return ordered.select(*[F.col(f"`{c}`") for c in documents.columns if c != position], *added)

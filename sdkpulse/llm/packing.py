@@ -7,8 +7,9 @@ The document that reaches the window's end is cut there, and its rest starts
 the next sequence.  So every sequence but a shard's last is full, and the last
 is cut into lengths that are powers of two, which need no padding.
 
-Shards are stretches of consecutive documents: packing moves no text between
-machines and keeps the mixture of sources that its input has.
+Shards are stretches of consecutive documents.  Files are not always read in the
+order they were written in, so where the order matters, a column gives it:
+then shards and the numbers of their sequences follow that column.
 """
 
 from __future__ import annotations
@@ -42,8 +43,11 @@ def _lower(text: str) -> str:
     return text if "\u03a3" in text or "<|" in text else text.lower()
 
 
-def tokenize(documents: DataFrame, vocabulary: str, end: int = END) -> DataFrame:
-    """``(doc_id, ids)`` with each text's ids and ``end``, little-endian 32-bit; null texts have ``end`` alone."""
+def tokenize(documents: DataFrame, vocabulary: str, end: int = END, position: str | None = None) -> DataFrame:
+    """``(doc_id, ids)`` with each text's ids and ``end``, little-endian 32-bit; null texts have ``end`` alone.
+
+    The long column ``position``, if named, comes along under that name.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_end_tokens(vocabulary)
@@ -53,9 +57,11 @@ def tokenize(documents: DataFrame, vocabulary: str, end: int = END) -> DataFrame
             for text in batch.column(1):
                 found = _lower(text.as_py() or "").replace("\n", " ").split(" ")
                 ids.append(np.concatenate([words.tokens(words.number(found)), last]).astype("<u4").tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), *batch.columns[2:]], names=["doc_id", "ids", *also])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(rows, "doc_id long, ids binary")
+    also = [position] if position else []
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *[F.col(c).cast("long") for c in also])
+    return texts.mapInArrow(rows, ", ".join(["doc_id long, ids binary", *[f"`{c}` long" for c in also]]))
 
 
 def document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, int, float]:
@@ -158,14 +164,16 @@ def _powers_of_two(pieces: list[tuple[int, int, int]], size: int) -> list[list[t
     return out
 
 
-def pack(documents: DataFrame, vocabulary: str, end: int = END, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+def pack(documents: DataFrame, vocabulary: str, end: int = END, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS, position: str | None = None) -> DataFrame:
     """The pieces of all documents (``PIECE_SCHEMA``), each id in exactly one.
 
     ``vocabulary`` is the JSON text of a ``tokenizers`` vocabulary.  A piece is
     ``length`` ids of its document from ``start`` on, at ``offset`` of
     sequence ``sequence_id``.  Rows that repeat a document are packed each.
+    Documents are taken in the order of the column ``position``, if named, and
+    sequences are numbered in that order.
     """
-    tokens = keep(tokenize(documents, vocabulary, end), "token-ids")
+    tokens = keep(tokenize(documents, vocabulary, end, position), "token-ids")
     found, n, mean_length = document_frequencies(tokens)
     idf = np.log1p((n - found + 0.5) / (found + 0.5))
 
@@ -186,6 +194,8 @@ def pack(documents: DataFrame, vocabulary: str, end: int = END, window: int = WI
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     names = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
+    if position:
+        tokens = tokens.repartitionByRange(position).sortWithinPartitions(position).drop(position)
     return tokens.mapInArrow(sequences, PIECE_SCHEMA)
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sdkpulse.llm.packing import pack
@@ -60,3 +61,12 @@ def test_neighbours_share_a_subject(spark, vocabulary):
 
 def test_no_documents(spark, vocabulary):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0
+
+
+def test_order_is_kept_whatever_file_is_read_first(spark, vocabulary, scratch):
+    # Later documents are longer, so their files are larger and read first.
+    rows = spark.range(0, 400, 1, 8).select(F.col("id").alias("doc_id"), F.expr("repeat(concat('word', id, ' '), cast(1 + id / 8 as int))").alias("text"), F.col("id").alias("at"))
+    rows.write.parquet(f"{scratch}/documents")
+    pieces = pack(spark.read.parquet(f"{scratch}/documents"), vocabulary, window=64, shard_tokens=1, position="at").collect()
+    packed = [r["doc_id"] for r in sorted(pieces, key=lambda r: (r["sequence_id"], r["offset"]))]
+    assert packed == sorted(packed) and set(packed) == set(range(400))
