@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from sdkpulse.llm.tables import keep
 
 BUCKETS = 1 << 15
-#: Labelled texts that the model is fitted on, at most.
+#: Labelled texts that the model is fitted on for each language, about; smaller languages give all they have.
 SAMPLE = 5000
 #: Trigrams overlap and repeat each other: the weight of one as evidence.
 TRIGRAM_WEIGHT = 0.1
@@ -44,8 +44,14 @@ def _trigrams(text: bytes) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit trigram frequencies on at most ``sample`` rows of ``(doc_id, lang, text)``, chosen by a hash of their ids."""
-    rows = labelled.where("lang is not null and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    """Fit trigram frequencies on rows of ``(doc_id, lang, text)``, about ``sample`` for each language, chosen by a hash.
+
+    Languages are counted over all labelled rows, so none is missing, however rare.
+    """
+    rows = labelled.where("lang is not null and text is not null")
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    rows = rows.join(F.broadcast(sizes), "lang").where(chance * F.col("n") < sample)
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         counts = np.zeros(BUCKETS, np.int64)

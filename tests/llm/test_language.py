@@ -41,3 +41,11 @@ def test_hosts_and_markup_decide_for_pages_without_text(spark, documents, model)
 def test_visible_text(spark):
     html = "<a href='x'>one</a><script>var t = '</p>';</script><!-- <b> --><style>p{}</style>two"
     assert spark.range(1).select(visible_text(F.lit(html)).alias("t")).first()["t"].split() == ["one", "two"]
+
+
+def test_rare_languages_are_known(spark):
+    rows = [(i, "en", f"the house number {i} by the river") for i in range(3000)] + [(5000, "is", "húsið við ána"), (5001, "fo", "húsið við ánna")]
+    model = fit(spark.createDataFrame(rows, "doc_id long, lang string, text string"), 50)
+    assert model.languages == ["en", "fo", "is"]
+    page = spark.createDataFrame([(1, None, '<html lang="is">húsið við ána</html>')], "page_id long, url string, html string")
+    assert identify(page, model).first()["language"] == "is"
