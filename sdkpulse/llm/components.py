@@ -1,12 +1,26 @@
-"""Connected components of a graph that no task or driver holds whole."""
+"""Connected components: of a few nodes within a task, and of a graph that no task or driver holds whole."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from sdkpulse.llm.tables import keep
 
 
+def least_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the smallest that the links ``a, b`` lead to."""
+    label = np.arange(n)
+    while True:
+        new, least = label.copy(), np.minimum(label[a], label[b])
+        np.minimum.at(new, label[a], least)
+        np.minimum.at(new, label[b], least)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
 def _below(links: DataFrame) -> DataFrame:
     """The links as distinct rows ``node > other``."""
     return links.where("node != other").select(

@@ -7,7 +7,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sdkpulse.llm import chat, fertility, language, licenses, mixing, packing, paragraphs, simhash, suffix_dedup, topk
+from sdkpulse.llm import (
+    chat, embedding_dedup, fertility, filter_audit, language, licenses, merkle, mixing, packing, paragraphs, simhash, suffix_dedup, topk,
+)
 from sdkpulse.sources.tables import read_table
 
 #: Small sources weigh more than their number of documents: weights are counts to this power.
@@ -77,3 +79,26 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, by integer inner product."""
     vectors = topk.integer_vectors(read_table(spark, folder, "embeddings"))
     return topk.search(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The proof of each document, checked on a copy in which about every fifth text lost its capital letters."""
+    documents = read_table(spark, folder, "documents").select(*merkle.FIELDS)
+    capitals = filter_audit.CAPITALS.decode()
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    text = F.when(damaged, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    out = merkle.manifest(documents, {"text": text})
+    return out.select(
+        "doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), F.col("folded").alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each source, for every order of the filters."""
+    return filter_audit.audit(read_table(spark, folder, "documents").select("doc_id", "source", "text"), read_table(spark, folder, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The links and the component of near duplicates of each vector."""
+    return embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"))

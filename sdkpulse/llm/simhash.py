@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sdkpulse.llm.components import connected_components
+from sdkpulse.llm.components import connected_components, least_linked
 from sdkpulse.llm.tables import keep
 
 SHINGLE = 4
@@ -65,19 +65,6 @@ def _masks(bits: int, most: int) -> list[int]:
     return [sum(1 << i for i in chosen) for k in range(most + 1) for chosen in combinations(range(bits), k)]
 
 
-def _forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` nodes the smallest that the links lead to."""
-    label = np.arange(n)
-    while True:
-        new, least = label.copy(), np.minimum(label[a], label[b])
-        np.minimum.at(new, label[a], least)
-        np.minimum.at(new, label[b], least)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def close_fingerprints(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints at ``distance`` or fewer bits.
 
@@ -106,7 +93,7 @@ def close_fingerprints(distinct: DataFrame, distance: int = DISTANCE) -> DataFra
         new = np.r_[True, variants[1:] != variants[:-1]]
         first = source[np.flatnonzero(new)[np.cumsum(new) - 1]]
         near = (first != source) & (np.bitwise_count(own[first] ^ own[source]) <= distance)
-        label = _forest(len(own), first[near], source[near])
+        label = least_linked(len(own), first[near], source[near])
         at = np.flatnonzero(label != np.arange(len(own)))
         return pa.table({"a": own[at].view(np.int64), "b": own[label[at]].view(np.int64)})
 
