@@ -10,6 +10,7 @@ so a user who returns after that counts as new again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,6 +128,24 @@ def merge_registry(
     )
 
 
+def merge_into_stored(stored: DataFrame, events: DataFrame, component: bool = False) -> DataFrame:
+    """:func:`merge_registry` for a registry that is stored in buckets of its keys and has one row for each.
+
+    Joining the events' users to it shuffles only them.  Rows that lack a key,
+    which a join would not match, are merged apart.
+    """
+    keys = S.registry_keys(component)
+    keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    row = F.struct(*[F.col(c) for c in FIRST_ROW_ORDER])
+    rows = first_seen_rows(events, component)
+    new = rows.where(keyed).groupBy(*keys).agg(F.min(row).alias("_new"))
+    both = stored.where(keyed).select(*keys, row.alias("_old")).join(new, list(keys), "full")
+    least = both.select(*keys, F.least("_old", "_new").alias("_first"))
+    merged = least.select(*keys, *[F.col("_first")[c].alias(c) for c in S.REGISTRY_VALUES])
+    unkeyed = merge_registry(stored.where(~keyed), events.where(~keyed), component)
+    return merged.unionByName(unkeyed)
+
+
 def registry_lines(registry: DataFrame, component: bool = False) -> DataFrame:
     """The stored tab-separated layout of each registry row, as ``value``.
 

@@ -32,10 +32,8 @@ from pyspark.sql import functions as F
 from sdkpulse import schema as S
 from sdkpulse.functions.periods import expiry_cutoff
 from sdkpulse.operators.registry import FIRST_ROW_ORDER, first_seen_rows
-from sdkpulse.schema import registry_schema
-from sdkpulse.sources import storage
 from sdkpulse.sources.clean_log import read_clean_log, write_clean_log
-from sdkpulse.sources.registry_store import PUBLISHED, published_versions, version_path
+from sdkpulse.sources.registry_store import published_versions, read_registry, write_versions
 
 DAYS_PER_JOB = 14
 
@@ -119,16 +117,14 @@ def replay_registry(
 ) -> DataFrame:
     """The registry after replaying the days ``first_day..last_day`` in order.
 
-    ``root`` holds the published versions (``as_of=<day>``, each marked
-    ``_PUBLISHED`` once complete) and, under ``_clean``, the events of the
+    ``root`` holds the published versions and, under ``_clean``, the events of the
     days still to replay, written once partitioned by day so that each job
     reads only its days.  If versions already exist under ``root`` the replay
     resumes after the newest one.
     """
-    schema = registry_schema(component)
     done = [d for d in published_versions(spark, root) if first_day <= d <= last_day]
     if done:
-        state = spark.read.schema(schema).parquet(version_path(root, done[-1]))
+        state = read_registry(spark, root, done[-1], component)
         day = done[-1] + dt.timedelta(days=1)
     else:
         state = stored
@@ -143,10 +139,7 @@ def replay_registry(
         days = [day + dt.timedelta(days=i) for i in range(DAYS_PER_JOB) if day + dt.timedelta(days=i) <= last_day]
         todays = read_clean_log(spark, clean_path, days[0], days[-1] + dt.timedelta(days=1))
         versions = replay_days(state.select(*S.registry_columns(component)), todays, days, keep_months, component)
-        (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("as_of").parquet(root))
-        for d in days:
-            storage.write_marker(spark, f"{version_path(root, d)}/{PUBLISHED}")
-        state = spark.read.schema(schema).parquet(version_path(root, days[-1]))
+        write_versions(spark, versions, root, days, component)
+        state = read_registry(spark, root, days[-1], component)
         day = days[-1] + dt.timedelta(days=1)
     return state

@@ -1,67 +1,122 @@
 """Versioned storage of first-seen registries.
 
-Each merge publishes a complete new version under ``<root>/as_of=<date>``
-and marks it with ``_PUBLISHED`` only after every file is written, so
-readers (who take the newest marked version) never see a partial registry
-and the previous version stays readable.  Re-running a merge for the same
-date rewrites that version with the same rows.
+A registry is one table with a partition for each version (``as_of``), attempt
+(``run``) and year first seen.  Its rows are bucketed by user, so the next
+day's merge joins the day's users to it without shuffling it, and sorted by
+first-seen date within a bucket, so a period's report skips other years by
+partition and other months by the statistics of the files.
+
+Each merge publishes a complete new version.  A marker names it only after every
+row is written, and a repeated merge writes beside the earlier one and then
+takes its place: readers see the old version or the new one, never part of one.
+
+The files carry all that is needed.  The session's catalog only learns where
+they are, as bucketed reads go through it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sdkpulse import schema as S
 from sdkpulse.functions.periods import to_date
 from sdkpulse.operators.registry import import_registry, registry_fields_from_lines
 from sdkpulse.sources import storage
 
-PUBLISHED = "_PUBLISHED"
-VERSION_PREFIX = "as_of="
+#: Markers of complete versions, ``as_of/run``.
+PUBLISHED = "_published"
+#: Holds the number of buckets that the registry was created with.
+LAYOUT = "_buckets"
+#: Setting for the buckets of new registries; one task merges a bucket, so 128-256 MB each is a good size.
+BUCKETS_SETTING = "spark.sdkpulse.registryBuckets"
+BUCKETS = "8"
+PARTITIONS = ("as_of", "run", "first_year")
+
+
+def _buckets(spark: SparkSession, root: str) -> int:
+    known = storage.list_dirs(spark, f"{root}/{LAYOUT}")
+    if not known:
+        known = [spark.conf.get(BUCKETS_SETTING, BUCKETS)]
+        storage.write_marker(spark, f"{root}/{LAYOUT}/{known[0]}/_DONE")
+    return int(known[0])
+
+
+def _table(spark: SparkSession, root: str, component: bool) -> str:
+    """The catalog's name of the registry under ``root``, which is added if it is new to the catalog."""
+    name = f"sdkpulse_registry_{sha256(f'{root} {component}'.encode()).hexdigest()[:16]}"
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.registry_schema(component))
+        place = root.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}, as_of DATE, run STRING, first_year DATE) USING parquet "
+            f"PARTITIONED BY ({', '.join(PARTITIONS)}) CLUSTERED BY ({', '.join(S.registry_keys(component))}) "
+            f"SORTED BY (first_date) INTO {_buckets(spark, root)} BUCKETS LOCATION '{place}'")
+        spark.catalog.recoverPartitions(name)
+    return name
 
 
-def version_path(root: str, as_of: dt.date | str) -> str:
-    return f"{root}/{VERSION_PREFIX}{to_date(as_of).isoformat()}"
+def published_versions(spark: SparkSession, root: str) -> list[dt.date]:
+    return sorted(dt.date.fromisoformat(name) for name in storage.list_dirs(spark, f"{root}/{PUBLISHED}"))
 
 
-def published_versions(spark: SparkSession, root: str) -> list[dt.date]:
-    out = []
-    for name in storage.list_dirs(spark, root):
-        if name.startswith(VERSION_PREFIX) and storage.exists(spark, f"{root}/{name}/{PUBLISHED}"):
-            out.append(dt.date.fromisoformat(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+def write_versions(spark: SparkSession, versions: DataFrame, root: str, days: list[dt.date], component: bool = False) -> None:
+    """Publish the registries of several days, told apart by the column ``as_of``, in one write."""
+    name = _table(spark, root, component)
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    keys = S.registry_keys(component)
+    rows = versions.withColumns({"run": F.lit(run), "first_year": F.trunc("first_date", "year")})
+    # A task for each bucket, or every task would write a file for each of them.
+    rows = rows.repartition(_buckets(spark, root), *keys).select(*S.registry_columns(component), *PARTITIONS)
+    rows.write.insertInto(name)
+    for day in days:
+        storage.write_marker(spark, f"{root}/{PUBLISHED}/{day.isoformat()}/{run}/_DONE")
 
 
 def publish_registry(
-    spark: SparkSession, registry: DataFrame, root: str, as_of: dt.date | str,
-    component: bool = False,
+    spark: SparkSession, registry: DataFrame, root: str, as_of: dt.date | str, component: bool = False,
 ) -> DataFrame:
     """Write ``registry`` as the version dated ``as_of`` and return it read back.
 
     Reading the written version back cuts the lineage, so a chain of daily
     merges never grows one plan per day.
     """
-    path = version_path(root, as_of)
-    registry.select(*S.registry_columns(component)).write.mode("overwrite").parquet(path)
-    storage.write_marker(spark, f"{path}/{PUBLISHED}")
-    return spark.read.schema(S.registry_schema(component)).parquet(path)
+    as_of = to_date(as_of)
+    write_versions(spark, registry.withColumn("as_of", F.lit(as_of)), root, [as_of], component)
+    return read_registry(spark, root, as_of, component)
 
 
 def read_registry(
     spark: SparkSession, root: str, as_of: dt.date | str | None = None, component: bool = False,
+    since: dt.date | None = None, until: dt.date | None = None,
 ) -> DataFrame | None:
     """The newest published version on or before ``as_of`` (any date if None).
 
-    Returns None when there is none, which merges treat as an empty registry.
+    ``since`` and ``until`` limit it to users first seen from the one to the day
+    before the other; the rest is not read.  Returns None when there is no
+    version, which merges treat as an empty registry.
     """
     versions = published_versions(spark, root)
     if as_of is not None:
         versions = [v for v in versions if v <= to_date(as_of)]
     if not versions:
         return None
-    return spark.read.schema(S.registry_schema(component)).parquet(version_path(root, versions[-1]))
+    version = versions[-1].isoformat()
+    run = storage.list_dirs(spark, f"{root}/{PUBLISHED}/{version}")[-1]
+    name = _table(spark, root, component)
+    if spark.sql(f"SHOW PARTITIONS {name} PARTITION (as_of = DATE'{version}', run = '{run}')").isEmpty():
+        spark.catalog.recoverPartitions(name)  # written by another session, or without rows
+    rows = spark.table(name).where((F.col("as_of") == F.lit(versions[-1])) & (F.col("run") == run))
+    if since is not None:
+        rows = rows.where((F.col("first_date") >= F.lit(since)) & (F.col("first_year") >= F.lit(since.replace(month=1, day=1))))
+    if until is not None:
+        rows = rows.where((F.col("first_date") < F.lit(until)) & (F.col("first_year") <= F.lit(until)))
+    return rows.select(*S.registry_columns(component))
 
 
 def read_registry_tsv(

@@ -12,7 +12,7 @@ from sdkpulse.operators import ingest
 from sdkpulse.operators.registry import import_registry, registry_fields_from_lines, registry_lines
 from sdkpulse.sources.clean_log import clean_log_lines, read_clean_log, write_clean_log
 from sdkpulse.sources.raw_logs import read_raw_logs
-from sdkpulse.sources.registry_store import publish_registry, read_registry, read_registry_tsv, version_path
+from sdkpulse.sources.registry_store import publish_registry, read_registry, read_registry_tsv
 from sdkpulse.sources.reports import write_period, write_report, write_report_text
 from tests.helpers import rows
 
@@ -105,15 +105,67 @@ def test_missing_registry_reads_as_empty(spark, scratch):
     assert read_registry(spark, f"{scratch}/no-versions") is None
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_registry_versions(spark, sf0001, scratch):
     reg = merged_registry(spark, sf0001)
     root = f"{scratch}/registry"
     publish_registry(spark, reg.limit(5), root, "2024-03-30")
+    publish_registry(spark, reg.limit(7), root, "2024-03-31")
+    # A repeated merge takes the place of the earlier one.
     publish_registry(spark, reg, root, "2024-03-31")
     # A version without its marker is incomplete and never read.
-    reg.limit(1).write.parquet(version_path(root, "2024-04-01"))
-    assert read_registry(spark, root).count() == reg.count()
+    name = next(t.name for t in spark.catalog.listTables() if spark.table(t.name).inputFiles() and root in spark.table(t.name).inputFiles()[0])
+    spark.table(name).withColumn("as_of", F.lit(dt.date(2024, 4, 1))).write.insertInto(name)
+    assert sorted(map(tuple, read_registry(spark, root).collect())) == sorted(map(tuple, reg.collect()))
     assert read_registry(spark, root, "2024-03-30").count() == 5
+    # Another session finds the versions by the files alone.
+    other = spark.newSession()
+    spark.sql(f"DROP TABLE {name}")
+    assert read_registry(other, root, "2024-03-31").count() == reg.count()
+    publish_registry(spark, reg.limit(0), root, "2024-04-02")
+    assert read_registry(spark, root).count() == 0
+
+
+def test_a_period_reads_only_its_part_of_the_registry(spark, sf0001, scratch):
+    reg = merged_registry(spark, sf0001)
+    publish_registry(spark, reg, f"{scratch}/registry", "2024-03-31")
+    start, end = dt.date(2023, 11, 1), dt.date(2024, 2, 1)
+    period = read_registry(spark, f"{scratch}/registry", since=start, until=end)
+    want = reg.filter((F.col("first_date") >= F.lit(start)) & (F.col("first_date") < F.lit(end)))
+    assert sorted(map(tuple, period.collect())) == sorted(map(tuple, want.collect()))
+    plan = _plan(period)
+    assert "first_year" in plan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    assert "GreaterThanOrEqual(first_date,2023-11-01)" in plan
+
+
+def test_daily_merge_shuffles_only_the_day(spark, scratch):
+    texts = ("country", "language", "device", "osversion", "resolution", "appversion")
+    event = lambda i, day, key="k": {  # made-up events
+        "cmd": "EVENT", "appkey": f"a{i % 3}", "componentkey": key, "session": "s", "token": f"t{i}",
+        "utc_ts": dt.datetime(2024, 1, day, 1), "local_ts": dt.datetime(2024, 1, day, 1), "log_date": dt.date(2024, 1, day)} | dict.fromkeys(texts, "x")
+    import sdkpulse.schema as S
+    from sdkpulse.operators.registry import merge_into_stored, merge_registry
+
+    frame = lambda rows: spark.createDataFrame(rows, S.EVENTS_SCHEMA)
+    old = frame([event(i, 5) for i in range(40)] + [event(99, 5, None)])
+    # Seen again, seen for the first time, and late lines of an earlier time; some lack their component.
+    new = frame([event(i, 3 if i < 25 else 9, key) for i in range(20, 60) for key in ("k", None)] + [event(99, 4, None)])
+    for component in (False, True):
+        root = f"{scratch}/{component}"
+        stored = publish_registry(spark, merge_registry(None, old, component), root, "2024-01-05", component)
+        merged = merge_into_stored(stored, new, component)
+        want = merge_registry(stored, new, component)
+        assert sorted(map(str, merged.collect())) == sorted(map(str, want.collect()))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            side = merge_into_stored(stored, new, component)._jdf.queryExecution().executedPlan().toString().split("FullOuter")[1]
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        left = side[: side.index("FileScan parquet")]
+        assert "Exchange" not in left and "Bucketed: true" in side
 
 
 def test_exported_clean_lines_grade_clean(spark, sf0001):
