@@ -14,11 +14,12 @@ import argparse
 import inspect
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from sdkpulse.jobs import batches, ingest, registry, reports
 from sdkpulse.sources.clean_log import write_clean_log_text
 from sdkpulse.sources.registry_store import write_registry_tsv
-from sdkpulse.sources.reports import write_report, write_report_text
+from sdkpulse.sources.reports import REPORT_FILES, write_report, write_report_text
 
 MODULES = (ingest, registry, reports, batches)
 
@@ -50,6 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--keep-months", type=int, help="months for which the registries keep a user")
     parser.add_argument("--component-keep-months", type=int, help="the same for component users in a batch")
     parser.add_argument("--store", help="folder for registries, batches and their state")
+    parser.add_argument("--files", help="folder of the collectors' text files to read raw lines from")
     parser.add_argument("--out", help="where to write the result as Parquet")
     args = parser.parse_args(argv)
 
@@ -57,13 +59,16 @@ def main(argv: list[str] | None = None) -> None:
     accepted = inspect.signature(fn).parameters
     kwargs = {k: v for k, v in (("grain", args.grain), ("as_of", args.as_of), ("day", args.day),
                                 ("store", args.store), ("target", args.target), ("keep_months", args.keep_months),
-                                ("runmode", args.runmode), ("today", args.today),
+                                ("runmode", args.runmode), ("files", args.files), ("today", args.today),
                                 ("component_keep_months", args.component_keep_months)) if v is not None and k in accepted}
     spark = SparkSession.builder.appName(f"sdkpulse-{args.job}").getOrCreate()
     result = fn(spark, args.folder, **kwargs)
     if args.out is None:
         result.show(20, truncate=False)
     elif result.columns == ["folder", "value"]:
+        path = F.concat_ws("/", "folder", F.lit(REPORT_FILES["hour_sessions"]))
+        write_report_text(spark, result.select(path.alias("path"), "value"), args.out)
+    elif result.columns == ["path", "value"]:
         write_report_text(spark, result, args.out)
     elif result.columns == ["log_date", "value"]:
         write_clean_log_text(result, args.out)

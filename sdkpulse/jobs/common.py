@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sdkpulse.operators.ingest import clean_event_rows, ingest_log_lines
 from sdkpulse.operators.registry import expire_registry, import_registry, merge_registry
 from sdkpulse.sources import tables
-from sdkpulse.sources.raw_logs import with_log_date
+from sdkpulse.sources.raw_logs import collector_file_lines, read_raw_logs, with_log_date
 
 KEEP_MONTHS = 36
 
@@ -29,14 +29,26 @@ def archive_first_day(spark: SparkSession, folder: str) -> dt.date:
     return tables.app_events(spark, folder).agg(F.min("log_date")).first()[0]
 
 
-def newest_file_day(spark: SparkSession, folder: str) -> dt.date:
+def raw_lines(spark: SparkSession, folder: str, files: str | None = None) -> DataFrame:
+    """Raw lines with their log date: of the collectors' text files under ``files``, or else of the table ``log_lines``."""
+    if files:
+        return read_raw_logs(spark, files, line_end=None)
+    return with_log_date(tables.log_lines(spark, folder))
+
+
+def later_lines(spark: SparkSession, folder: str, files: str | None = None) -> DataFrame:
+    """Raw lines of files that came after ``log_lines``: text files under ``files``, or else those of the table ``log_files``."""
+    return read_raw_logs(spark, files, line_end=None) if files else collector_file_lines(tables.log_files(spark, folder))
+
+
+def newest_file_day(spark: SparkSession, folder: str, files: str | None = None) -> dt.date:
     """The newest log date among raw log files, the default "today"."""
-    return with_log_date(tables.log_lines(spark, folder)).agg(F.max("log_date")).first()[0]
+    return raw_lines(spark, folder, files).agg(F.max("log_date")).first()[0]
 
 
-def ingested_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean events of the raw log lines (``log_lines``)."""
-    return ingest_log_lines(tables.log_lines(spark, folder))
+def ingested_lines(spark: SparkSession, folder: str, files: str | None = None) -> DataFrame:
+    """Clean events of the raw log lines."""
+    return ingest_log_lines(raw_lines(spark, folder, files))
 
 
 def stored_registry(spark: SparkSession, folder: str, component: bool = False) -> DataFrame:

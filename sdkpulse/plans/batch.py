@@ -4,11 +4,13 @@ Layout under ``store``::
 
     _parsed/log_date=...          graded, typed raw lines of each day (parsed once)
     clean/log_date=...            clean event log (Parquet)
+    sessions/log_date=...         one row per session of each day
     quarantine/log_date=...       rejected raw lines
-    registry/app/as_of=...        published app-user registry versions
-    registry/component/as_of=...  published component-user registry versions
-    reports/<name>/period_start=...   one Parquet report per name
-    text/<grain folder>/...       the hour report as dashboard text lines
+    registry/app                  published app-user registry versions
+    registry/component            published component-user registry versions
+    reports/<grain>/<name>/...    one Parquet report per name, by period
+    lines/grain=.../period_start=...   the same reports as lines
+    text/<period's folder>/...    the twelve usage reports as the dashboard's text files
 
 Every write replaces only the partitions (days, periods, versions) of this
 run, so re-running a day or a period is idempotent and leaves the rest intact.
@@ -18,15 +20,12 @@ Raw input is never deleted.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sdkpulse.functions.periods import period_bounds
-from sdkpulse.functions.times import two_digits
-from sdkpulse.operators import components as C
+from sdkpulse.functions.periods import expiry_cutoff, period_bounds
 from sdkpulse.operators import usage as U
 from sdkpulse.operators.ingest import (
     clean_event_rows,
@@ -35,58 +34,41 @@ from sdkpulse.operators.ingest import (
     quarantine_lines,
     valid_events,
 )
-from sdkpulse.operators.periods import select_period
-from sdkpulse.operators.registry import expire_registry, merge_registry
+from sdkpulse.operators.registry import expire_registry, merge_into_stored, merge_registry
+from sdkpulse.operators.sessions import session_rows
+from sdkpulse.plans.concurrent import run_together
+from sdkpulse.plans.publish import period_reports, publish, read_lines
 from sdkpulse.sources.clean_log import read_clean_log, write_clean_day
 from sdkpulse.sources.registry_store import publish_registry, published_versions, read_registry
-from sdkpulse.sources.reports import hour_report_lines, write_period, write_report_text
+from sdkpulse.sources.reports import REPORT_FILES, output_lines, write_period
+from sdkpulse.sources.session_table import read_sessions
 
+#: What a daily batch reports besides the twelve usage reports.
+DAILY_OUTPUTS = ("log_count", "app_keys", "component_keys")
+#: An output of a run: its name, path, and the partition that the run wrote.
+Output = tuple[str, str, str, dt.date]
+
+
+def registry_root(store: str, component: bool) -> str:
+    return f"{store}/registry/{'component' if component else 'app'}"
 
-REPORTS = (
-    "new_users", "user_sessions", "frequency", "hour_sessions", "session_length", "page_views",
-    "device_distribution", "country_distribution", "component_new_users", "component_user_sessions",
-    "component_frequency", "component_hour_sessions",
-)
-#: What a daily batch stores as reports.
-DAILY_REPORTS = ("log_count", "app_keys", "component_keys", *REPORTS)
-
-
-def period_reports(events: DataFrame, app_registry: DataFrame, component_registry: DataFrame,
-                   grain: str) -> dict[str, DataFrame]:
-    """The twelve reports of a period, keyed by name, over events already limited to it."""
-    touches = events.filter(F.col("cmd") == "EVENT")
-    return {
-        "new_users": U.new_users(app_registry, grain),
-        "user_sessions": U.user_sessions(events, grain),
-        "frequency": U.frequency(events, grain),
-        "hour_sessions": U.hour_sessions(events, grain),
-        "session_length": U.session_length(events, grain),
-        "page_views": U.page_views(events, grain),
-        "device_distribution": U.user_sessions(events, grain, ["device"]),
-        "country_distribution": U.user_sessions(events, grain, ["country"]),
-        "component_new_users": C.component_new_users(component_registry, grain),
-        "component_user_sessions": C.component_user_sessions(touches, grain),
-        "component_frequency": C.component_frequency(touches, grain),
-        "component_hour_sessions": C.component_hour_sessions(touches, grain),
-    }
 
+def write_reports(spark: SparkSession, store: str, reports: dict[str, DataFrame], grain: str, start: dt.date) -> list[Output]:
+    """Write the reports of one period side by side, then their lines, then the dashboard's texts."""
 
-def write_reports(spark: SparkSession, store: str, reports: dict[str, DataFrame], grain: str,
-                  start: dt.date) -> list[tuple[str, str]]:
-    """Write the reports of one period; ``grain`` is also ``hour``, for a day that is not over."""
-    written = []
-    for name, df in reports.items():
-        # New-user reports come from the whole registry: only this period is written.
+    def write(name: str, rows: DataFrame) -> tuple[Output, DataFrame]:
+        day = "log_date" if "log_date" in rows.columns else "period_start"
         path = f"{store}/reports/{grain}/{name}"
-        write_period(df, path, "period_start", start)
-        written.append((name, path))
-        if name == "hour_sessions" and grain != "hour":
-            write_report_text(spark, hour_report_lines(spark.read.parquet(path).filter(
-                F.col("period_start") == F.lit(start)), grain), f"{store}/text")
-    return written
+        write_period(rows, path, day, start)
+        stored = spark.read.schema(rows.drop(day).schema).parquet(f"{path}/{day}={start.isoformat()}")
+        return (name, path, day, start), output_lines(name, stored, F.lit(grain).alias("grain"), F.lit(start).alias("period_start"))
 
+    written = run_together(*[partial(write, name, rows) for name, rows in reports.items()])
+    publish(spark, store, reduce(DataFrame.unionByName, [lines for _, lines in written]), {grain: [start]})
+    return [output for output, _ in written]
 
-def _summary(spark: SparkSession, outputs: list[tuple[str, str, str, object]]) -> DataFrame:
+
+def summary(spark: SparkSession, outputs: list[Output]) -> DataFrame:
     """One row per output: its name, path and rows written for this run."""
     parts = [
         spark.read.parquet(path).filter(F.col(col) == F.lit(value))
@@ -94,45 +76,25 @@ def _summary(spark: SparkSession, outputs: list[tuple[str, str, str, object]]) -
         .select(F.lit(name).alias("output"), F.lit(path).alias("path"), "rows")
         for name, path, col, value in outputs
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def output_lines(name: str, rows: DataFrame) -> DataFrame:
-    """``output, value`` for each row: its fields but for the period's date, separated by tabs."""
-    fields = [two_digits(F.col(c)) if c == "hour" else F.col(c).cast("string")
-              for c in rows.columns if c not in ("period_start", "log_date")]
-    return rows.select(F.lit(name).alias("output"), F.concat_ws("\t", *[F.coalesce(f, F.lit("")) for f in fields]).alias("value"))
-
-
-def report_lines(spark: SparkSession, store: str, grain: str, start: dt.date, names: Iterable[str]) -> DataFrame:
-    """The lines of stored reports of one period."""
-    folder = f"{store}/reports/{grain}"
-    parts = [output_lines(name, spark.read.parquet(
-        f"{folder}/{name}/{'log_date' if name == 'log_count' else 'period_start'}={start.isoformat()}")) for name in names]
     return reduce(DataFrame.unionByName, parts)
 
 
 def ensure_registry(spark: SparkSession, root: str, as_of: dt.date, stored: DataFrame,
-                    history: DataFrame, keep_months: int, component: bool) -> DataFrame:
-    """The registry as of exactly ``as_of``: the version published for that day, or one built from history.
+                    history: DataFrame, keep_months: int, component: bool) -> None:
+    """Publish the registry as of exactly ``as_of``, built from history, unless it has been.
 
     An older version would lack the users first seen since, so it never stands in.
     """
-    if as_of in published_versions(spark, root):
-        return read_registry(spark, root, as_of, component)
-    events = history.filter(F.col("log_date") <= F.lit(as_of))
-    merged = merge_registry(expire_registry(stored, as_of, keep_months), events, component)
-    return publish_registry(spark, merged, root, as_of, component)
+    if as_of not in published_versions(spark, root):
+        events = history.filter(F.col("log_date") <= F.lit(as_of))
+        publish_registry(spark, merge_registry(expire_registry(stored, as_of, keep_months), events, component), root, as_of, component)
 
 
 def run_daily(
     spark: SparkSession, lines: DataFrame, day: dt.date, store: str,
     stored_app: DataFrame, stored_component: DataFrame, history: DataFrame,
     keep_months: int = 36, component_keep_months: int = 36, previous: dt.date | None = None,
-) -> DataFrame:
+) -> list[Output]:
     """Run the daily batch for the file date ``day``; returns what it wrote.
 
     ``lines`` are raw lines (``path, line_no, value``) of the day's files.  The
@@ -142,61 +104,68 @@ def run_daily(
     lines gives outputs without rows.
     """
     previous = previous or day - dt.timedelta(days=1)
-    # 0. parse the day's raw text once; every later step reads typed columns
+    tomorrow = day + dt.timedelta(days=1)
+    # Parse the day's raw text once; every later step reads typed columns.
     staged = f"{store}/_parsed"
     write_period(parse_log_lines(lines), staged, "log_date", day)
-    parsed = spark.read.parquet(f"{staged}/log_date={day.isoformat()}").withColumn(
-        "log_date", F.lit(day))
-    # 1. log count, before any de-duplication
-    write_period(log_count(parsed), f"{store}/reports/day/log_count", "log_date", day)
-    # 2. ingest: quarantine rejects, publish the clean log of the day
-    write_period(quarantine_lines(parsed), f"{store}/quarantine", "log_date", day)
-    write_clean_day(clean_event_rows(valid_events(parsed)), f"{store}/clean", day)
-    todays = read_clean_log(spark, f"{store}/clean", day, day + dt.timedelta(days=1))
-    # 3. both registry merges, each published only after it is complete
-    registries = {}
-    for component, stored, months in ((False, stored_app, keep_months), (True, stored_component, component_keep_months)):
-        root = f"{store}/registry/{'component' if component else 'app'}"
-        base, events = stored, history.unionByName(todays)
+    parsed = spark.read.parquet(f"{staged}/log_date={day.isoformat()}").withColumn("log_date", F.lit(day))
+    # Quarantine rejects, publish the clean log of the day and its sessions.
+    run_together(
+        partial(write_period, quarantine_lines(parsed), f"{store}/quarantine", "log_date", day),
+        partial(write_clean_day, clean_event_rows(valid_events(parsed)), f"{store}/clean", day),
+    )
+    todays = read_clean_log(spark, f"{store}/clean", day, tomorrow)
+    write_period(session_rows(todays), f"{store}/sessions", "log_date", day)
+    sessions = read_sessions(spark, f"{store}/sessions", day, tomorrow)
+
+    def merge(component: bool, stored: DataFrame, months: int) -> DataFrame:
+        root = registry_root(store, component)
         if previous in published_versions(spark, root):
-            base, events = read_registry(spark, root, previous, component), todays
-        merged = merge_registry(expire_registry(base, day, months), events, component)
-        registries[component] = publish_registry(spark, merged, root, day, component)
-    # 4. key catalogues
-    write_period(U.app_keys(todays, "day"), f"{store}/reports/day/app_keys", "period_start", day)
-    write_period(U.component_keys(todays, "day"), f"{store}/reports/day/component_keys", "period_start", day)
-    # 5. the twelve daily reports
-    reports = period_reports(todays, registries[False], registries[True], "day")
-    written = write_reports(spark, store, reports, "day", day)
-    outputs = [("log_count", f"{store}/reports/day/log_count", "log_date", day),
-               ("quarantine", f"{store}/quarantine", "log_date", day),
-               ("clean_log", f"{store}/clean", "log_date", day),
-               ("app_keys", f"{store}/reports/day/app_keys", "period_start", day),
-               ("component_keys", f"{store}/reports/day/component_keys", "period_start", day)]
-    outputs += [(n, p, "period_start", day) for n, p in written]
-    return _summary(spark, outputs)
+            kept = read_registry(spark, root, previous, component, since=expiry_cutoff(day, months))
+            merged = merge_into_stored(kept, todays, component)
+        else:
+            merged = merge_registry(expire_registry(stored, day, months), history.unionByName(todays), component)
+        publish_registry(spark, merged, root, day, component)
+        return read_registry(spark, root, day, component, since=day, until=tomorrow)
+
+    registries = run_together(partial(merge, False, stored_app, keep_months), partial(merge, True, stored_component, component_keep_months))
+    reports = {
+        # Lines are counted before any de-duplication.
+        "log_count": log_count(parsed),
+        "app_keys": U.app_keys(sessions, "day"),
+        "component_keys": U.component_keys(todays, "day"),
+        **period_reports(sessions, todays, *registries, "day"),
+    }
+    outputs = [("quarantine", f"{store}/quarantine", "log_date", day), ("clean_log", f"{store}/clean", "log_date", day)]
+    return outputs + write_reports(spark, store, reports, "day", day)
 
 
 def run_period(
-    spark: SparkSession, clean_path: str, grain: str, target: dt.date, store: str,
+    spark: SparkSession, grain: str, target: dt.date, store: str,
     stored_app: DataFrame, stored_component: DataFrame, keep_months: int = 36, component_keep_months: int = 36,
-) -> DataFrame:
+) -> list[Output]:
     """Recompute the twelve reports of the week or month holding ``target``.
 
-    Events come from the clean log of every day of the period (never from
-    daily figures); new users from the registries as of the period's last day.
+    They come from the store's session rows and clean log of every day of the
+    period, never from daily figures; new users from the registries as of the
+    period's last day, of which only the period is read.
     """
     start, end = period_bounds(grain, target)
     last = end - dt.timedelta(days=1)
-    events = select_period(read_clean_log(spark, clean_path, start, end), grain, end, target)
-    history = read_clean_log(spark, clean_path, None, end)
-    registries = {
-        component: ensure_registry(
-            spark, f"{store}/registry/{'component' if component else 'app'}", last, stored,
-            history, months, component)
-        for component, stored, months in (
-            (False, stored_app, keep_months), (True, stored_component, component_keep_months))
-    }
-    reports = period_reports(events.drop("period_start"), registries[False], registries[True], grain)
-    written = write_reports(spark, store, reports, grain, start)
-    return _summary(spark, [(n, p, "period_start", start) for n, p in written])
+    history = read_clean_log(spark, f"{store}/clean", None, end)
+
+    def registry(component: bool, stored: DataFrame, months: int) -> DataFrame:
+        root = registry_root(store, component)
+        ensure_registry(spark, root, last, stored, history, months, component)
+        return read_registry(spark, root, last, component, since=start, until=end)
+
+    registries = run_together(partial(registry, False, stored_app, keep_months), partial(registry, True, stored_component, component_keep_months))
+    sessions = read_sessions(spark, f"{store}/sessions", start, end)
+    events = read_clean_log(spark, f"{store}/clean", start, end)
+    return write_reports(spark, store, period_reports(sessions, events, *registries, grain), grain, start)
+
+
+def published_lines(spark: SparkSession, store: str, grain: str, days: list[dt.date]) -> DataFrame:
+    """``period_start, output, value`` for each report line of the given periods."""
+    lines = read_lines(spark, store).filter((F.col("grain") == grain) & F.col("period_start").isin(days))
+    return lines.select("period_start", "output", "value")

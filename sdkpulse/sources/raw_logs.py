@@ -16,7 +16,8 @@ LOG_DATE_IN_NAME = r"(?:^|/)[^/]*?([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$"
 RAW_LOG_NAME_GLOB = "*.sdk_*_log.*"
 
 # Where collectors put a day's file: the folder has the year and month of the date in the name.
-COLLECTOR_FILE = r"^input/([0-9]{4})/([0-9]{2})/(?![_.])[^/]*\.sdk_[^/]*_log\.\1-\2-[0-9]{2}\.txt\z"
+FILE_OF_FOLDER = r"([0-9]{4})/([0-9]{2})/(?![_.])[^/]*\.sdk_[^/]*_log\.\1-\2-[0-9]{2}\.txt\z"
+COLLECTOR_FILE = f"^input/{FILE_OF_FOLDER}"
 LINE_END = r"\r\n|\r|\n"
 
 
@@ -45,25 +46,28 @@ def with_log_date(lines: DataFrame) -> DataFrame:
     return dated.select("path", "line_no", date_from_text(F.col("_day")).alias("log_date"), "value")
 
 
-def read_raw_logs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_raw_logs(spark: SparkSession, paths: str | list[str], line_end: str | None = "\n") -> DataFrame:
     """Scan raw log text files into ``path, line_no, log_date, value``.
 
     ``paths`` are files, folders or globs; inside folders only files named
     like collector logs are read.  Lines split on ``\\n`` only, so a trailing
     carriage return stays part of the line, as the graders expect.
 
+    Files that do not lie in the folder of their month, hidden ones and those
+    still being written are left out.  ``line_end`` None takes a line feed, a
+    carriage return or both together as the end of a line.
+
     Line numbers are computed without moving a file through one task: each
     file split is read in order inside one Spark partition, so a row's place in
     its split is its id minus the split's least id, and a split's offset is the
     number of lines in the earlier splits of its file, summed over the small
     table of split counts.
     """
-    reader = (
-        spark.read.option("lineSep", "\n")
-        .option("pathGlobFilter", RAW_LOG_NAME_GLOB)
-        .option("recursiveFileLookup", "true")
-    )
-    raw = reader.text(paths).select(
+    reader = spark.read.option("pathGlobFilter", RAW_LOG_NAME_GLOB).option("recursiveFileLookup", "true")
+    if line_end is not None:
+        reader = reader.option("lineSep", line_end)
+    named = F.col("_metadata.file_path").rlike(f"/{FILE_OF_FOLDER}")
+    raw = reader.text(paths).filter(named).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),

@@ -8,6 +8,8 @@ they were.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,23 @@ from sdkpulse.functions.times import two_digits
 from sdkpulse.sources import storage
 
 
+#: The dashboard's file of each usage report, within its period's folder.
+REPORT_FILES = {
+    "new_users": "perform/newuser",
+    "user_sessions": "perform/usersession",
+    "frequency": "perform/frequency",
+    "hour_sessions": "perform/hoursession",
+    "session_length": "perform/sessionlength",
+    "page_views": "perform/pageview",
+    "device_distribution": "distribute/device",
+    "country_distribution": "distribute/country",
+    "component_new_users": "component/componentnewuser",
+    "component_user_sessions": "component/componentusersession",
+    "component_frequency": "component/componentfrequency",
+    "component_hour_sessions": "component/componenthoursession",
+}
+
+
 def write_report(report: DataFrame, path: str, fmt: str = "parquet", partition: str = "period_start") -> None:
     """Write a report partitioned by period, replacing only the periods written.
 
@@ -64,20 +83,41 @@ def hour_report_lines(hours: DataFrame, grain: str) -> DataFrame:
     return hours.select(period_folder(F.col("period_start"), grain).alias("folder"), value.alias("value"))
 
 
-def write_report_text(spark: SparkSession, lines: DataFrame, root: str) -> list[str]:
-    """Write ``folder, value`` lines as plain text under ``root/<folder>``.
+def period_path(start: dt.date, grain: str) -> str:
+    """:func:`period_folder` of one date."""
+    if check_grain(grain) == "week":
+        year, week, _ = start.isocalendar()
+        return f"weekly/{year:04d}/{week:02d}"
+    return f"daily/{start:%Y/%m/%d}" if grain == "day" else f"monthly/{start:%Y/%m}"
+
+
+def output_lines(name: str, rows: DataFrame, *also: Column) -> DataFrame:
+    """``output, value`` and the columns in ``also`` for each row of an output."""
+    return rows.select(F.lit(name).alias("output"), tabbed(rows).alias("value"), *also)
+
+
+def tabbed(rows: DataFrame) -> Column:
+    """The fields of a report row but for the period's date, separated by tabs: hours with two digits, null as nothing."""
+    fields = [two_digits(F.col(c)) if c == "hour" else F.col(c).cast("string")
+              for c in rows.columns if c not in ("period_start", "log_date")]
+    return F.concat_ws("\t", *[F.coalesce(f, F.lit("")) for f in fields])
+
+
+def write_report_text(spark: SparkSession, lines: DataFrame, root: str, expected: Iterable[str] = ()) -> list[str]:
+    """Write ``path, value`` lines as one text file for each path under ``root``.
 
-    Each period folder is replaced as a whole and only after the report has
-    been computed: the lines are materialised once (a report has at most a few
-    rows per app and hour), then each of its period folders, a handful per
-    run, is written from that copy with Spark's overwrite.  Returns the
-    folders written.
+    All lines are written aside first, by one job; only then does each file move
+    to its place, in one step.  So a file holds the old report or the new one,
+    also if the run is stopped.  Files in ``expected`` that have no lines become
+    empty.  Returns the paths written.
     """
-    staged = f"{storage.job_folder(spark, 'report-text')}"
-    lines.select("folder", "value").write.mode("overwrite").parquet(staged)
-    done = spark.read.parquet(staged)
-    folders = [r[0] for r in done.select("folder").distinct().orderBy("folder").collect()]
-    for folder in folders:
-        (done.filter(F.col("folder") == folder).select("value")
-         .write.mode("overwrite").option("lineSep", "\n").text(f"{root}/{folder}"))
-    return folders
+    staged = storage.job_folder(spark, "report-text")
+    lines.select("path", "value").repartition("path").write.partitionBy("path").option("lineSep", "\n").text(staged)
+    found = {unquote(d.removeprefix("path=")): f"{staged}/{d}" for d in storage.list_dirs(spark, staged) if d.startswith("path=")}
+    for path, folder in found.items():
+        (name,) = storage.list_files(spark, folder)
+        storage.put_file(spark, f"{folder}/{name}", f"{root}/{path}")
+    emptied = sorted(set(expected) - set(found))
+    for path in emptied:
+        storage.write_marker(spark, f"{root}/{path}")
+    return sorted([*found, *emptied])

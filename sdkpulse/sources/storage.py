@@ -61,3 +61,23 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to flag a complete version)."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path``, without hidden ones."""
+    fs, p = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def put_file(spark: SparkSession, written: str, path: str) -> None:
+    """Move a finished file to ``path`` in one step, in place of the file that is there."""
+    fs, source = _fs(spark, written)
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs.mkdirs(target.getParent())
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    files.rename(fs.makeQualified(source), fs.makeQualified(target), how)
