@@ -63,7 +63,7 @@ def write_reports(spark: SparkSession, store: str, reports: dict[str, DataFrame]
         stored = spark.read.schema(rows.drop(day).schema).parquet(f"{path}/{day}={start.isoformat()}")
         return (name, path, day, start), output_lines(name, stored, F.lit(grain).alias("grain"), F.lit(start).alias("period_start"))
 
-    written = run_together(*[partial(write, name, rows) for name, rows in reports.items()])
+    written = run_together(spark, *[partial(write, name, rows) for name, rows in reports.items()])
     publish(spark, store, reduce(DataFrame.unionByName, [lines for _, lines in written]), {grain: [start]})
     return [output for output, _ in written]
 
@@ -111,6 +111,7 @@ def run_daily(
     parsed = spark.read.parquet(f"{staged}/log_date={day.isoformat()}").withColumn("log_date", F.lit(day))
     # Quarantine rejects, publish the clean log of the day and its sessions.
     run_together(
+        spark,
         partial(write_period, quarantine_lines(parsed), f"{store}/quarantine", "log_date", day),
         partial(write_clean_day, clean_event_rows(valid_events(parsed)), f"{store}/clean", day),
     )
@@ -128,7 +129,7 @@ def run_daily(
         publish_registry(spark, merged, root, day, component)
         return read_registry(spark, root, day, component, since=day, until=tomorrow)
 
-    registries = run_together(partial(merge, False, stored_app, keep_months), partial(merge, True, stored_component, component_keep_months))
+    registries = run_together(spark, partial(merge, False, stored_app, keep_months), partial(merge, True, stored_component, component_keep_months))
     reports = {
         # Lines are counted before any de-duplication.
         "log_count": log_count(parsed),
@@ -159,7 +160,7 @@ def run_period(
         ensure_registry(spark, root, last, stored, history, months, component)
         return read_registry(spark, root, last, component, since=start, until=end)
 
-    registries = run_together(partial(registry, False, stored_app, keep_months), partial(registry, True, stored_component, component_keep_months))
+    registries = run_together(spark, partial(registry, False, stored_app, keep_months), partial(registry, True, stored_component, component_keep_months))
     sessions = read_sessions(spark, f"{store}/sessions", start, end)
     events = read_clean_log(spark, f"{store}/clean", start, end)
     return write_reports(spark, store, period_reports(sessions, events, *registries, grain), grain, start)

@@ -112,11 +112,9 @@ def write_report_text(spark: SparkSession, lines: DataFrame, root: str, expected
     empty.  Returns the paths written.
     """
     staged = storage.job_folder(spark, "report-text")
-    lines.select("path", "value").repartition("path").write.partitionBy("path").option("lineSep", "\n").text(staged)
-    found = {unquote(d.removeprefix("path=")): f"{staged}/{d}" for d in storage.list_dirs(spark, staged) if d.startswith("path=")}
-    for path, folder in found.items():
-        (name,) = storage.list_files(spark, folder)
-        storage.put_file(spark, f"{folder}/{name}", f"{root}/{path}")
+    lines.select("path", "value").repartition(spark.sparkContext.defaultParallelism, "path").write.partitionBy("path").option("lineSep", "\n").text(staged)
+    found = {unquote(folder.removeprefix("path=")): file for folder, file in storage.written_files(spark, staged).items()}
+    storage.put_files(spark, {file: f"{root}/{path}" for path, file in found.items()})
     emptied = sorted(set(expected) - set(found))
     for path in emptied:
         storage.write_marker(spark, f"{root}/{path}")

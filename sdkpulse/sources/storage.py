@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -63,21 +64,28 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files in ``path``, without hidden ones."""
-    fs, p = _fs(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
-    return sorted(n for n in names if not n.startswith(("_", ".")))
+def written_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The files that a write left in each sub-folder of ``folder``, by the sub-folder's name (one file each)."""
+    fs, pattern = _fs(spark, f"{folder}/*/part-*")
+    paths = [s.getPath().toString() for s in fs.globStatus(pattern)]
+    return {path.split("/")[-2]: path for path in paths}
 
 
-def put_file(spark: SparkSession, written: str, path: str) -> None:
-    """Move a finished file to ``path`` in one step, in place of the file that is there."""
-    fs, source = _fs(spark, written)
+def put_files(spark: SparkSession, moves: dict[str, str]) -> None:
+    """Move finished files, each in one step, to new paths in place of the files that are there."""
+    if not moves:
+        return
+    fs, _ = _fs(spark, next(iter(moves)))
     jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs.mkdirs(target.getParent())
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    new_path, rename = jvm.org.apache.hadoop.fs.Path, jvm.org.apache.hadoop.fs.Options.Rename
     how = spark.sparkContext._gateway.new_array(rename, 1)
     how[0] = rename.OVERWRITE
     files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
-    files.rename(fs.makeQualified(source), fs.makeQualified(target), how)
+
+    def put(move: tuple[str, str]) -> None:
+        source, target = (fs.makeQualified(new_path(p)) for p in move)
+        fs.mkdirs(target.getParent())
+        files.rename(source, target, how)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(put, moves.items()))
