@@ -17,11 +17,13 @@ from sdkpulse.jobs.common import (
     merged_registry,
 )
 from sdkpulse import schema as S
+from sdkpulse.functions.periods import period_bounds
 from sdkpulse.operators import components as C
 from sdkpulse.operators import insights as I
 from sdkpulse.operators import journeys as J
 from sdkpulse.operators import usage as U
 from sdkpulse.operators.cleaning import normalize_dimensions
+from sdkpulse.operators.forecast import return_scores
 from sdkpulse.operators.periods import select_period
 from sdkpulse.sources import tables
 from sdkpulse.sources.reports import hour_report_lines
@@ -290,3 +292,20 @@ def user_profiles(spark: SparkSession, folder: str, as_of: dt.date | None = None
     """First and last day seen, activity totals and latest device of every app user."""
     as_of = as_of or archive_last_day(spark, folder)
     return J.user_profiles(merged_registry(spark, folder, as_of=as_of), _events(spark, folder), as_of)
+
+
+def usage_breakdown(spark: SparkSession, folder: str, grain: str = "month") -> DataFrame:
+    """Users and sessions of each app by every dimension and every pair of dimensions."""
+    return I.usage_breakdown(_events(spark, folder), grain)
+
+
+def performance_snapshot(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Each app's users, sessions, new users, page views and session time against the period before."""
+    first, last = (period_bounds(grain, day)[0] for day in (archive_first_day(spark, folder), archive_last_day(spark, folder)))
+    return I.performance_snapshot(app_overview(spark, folder, grain), grain, first, last)
+
+
+def return_forecast(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """How likely each app user is to come back within two weeks of ``as_of`` (default: the archive's last day)."""
+    as_of = as_of or archive_last_day(spark, folder)
+    return return_scores(merged_registry(spark, folder, as_of=as_of), _session_keys(spark, folder), as_of)

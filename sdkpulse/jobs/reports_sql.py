@@ -4,8 +4,11 @@
 reports use the registry merged as of the archive's last log date.
 """
 
+from itertools import combinations
+
 from sdkpulse.jobs.registry_sql import ARCHIVE_END, ARCHIVE_START
-from sdkpulse.jobs.sql_common import CLEAN_ARCHIVE, merged_registry_cte
+from sdkpulse.jobs.sql_common import CLEAN_ARCHIVE, EVENT_COLS, INGESTED_LINES, clean_ctes, merged_registry_cte
+from sdkpulse.schema import DIMENSIONS
 
 _P = "/*period*/log_date AS period_start"
 
@@ -267,3 +270,48 @@ touches AS (
   FROM steps WHERE following IS NOT NULL GROUP BY ALL
 )
 SELECT *, steps / sum(steps) OVER (PARTITION BY period_start, appkey, from_component) AS share FROM counted"""
+
+# Clean events of the archive and of the raw lines together.
+_ALL_EVENTS = INGESTED_LINES + ",\n" + clean_ctes("app_events") + f""",
+everything AS (SELECT {EVENT_COLS} FROM clean UNION ALL SELECT {EVENT_COLS} FROM ingested)"""
+
+SESSION_TABLE = _ALL_EVENTS + """
+SELECT log_date, appkey, token, session, min(utc_ts) AS first_utc, max(utc_ts) AS last_utc, min(local_ts) AS first_local,
+  count(*) FILTER (cmd IN ('PAGEVIEW', 'STARTSESS')) AS page_views, count(*) FILTER (cmd = 'EVENT') AS component_touches,
+  count(*) AS events
+FROM everything GROUP BY ALL"""
+
+RANGE_USERS = _ALL_EVENTS + """,
+active AS (SELECT DISTINCT CAST(date_trunc('week', log_date) AS DATE) AS week, appkey, token, session FROM everything),
+weeks AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM active)
+SELECT a.week AS from_week, b.week AS to_week, appkey, count(DISTINCT token) AS users, count(DISTINCT (token, session)) AS sessions
+FROM weeks a JOIN weeks b ON a.week <= b.week JOIN active e ON e.week BETWEEN a.week AND b.week
+GROUP BY ALL"""
+
+_CHOICES = ", ".join(
+    "(" + ", ".join(["period_start", "appkey", *chosen]) + ")" for n in range(3) for chosen in combinations(DIMENSIONS, n))
+
+USAGE_BREAKDOWN = CLEAN_ARCHIVE + f""",
+dated AS (SELECT *, {_P} FROM clean)
+SELECT period_start, appkey, {", ".join(DIMENSIONS)}, count(DISTINCT token) AS users, count(DISTINCT (token, session)) AS sessions
+FROM dated GROUP BY GROUPING SETS ({_CHOICES})"""
+
+PERFORMANCE_SNAPSHOT = f"""WITH overview AS ({APP_OVERVIEW}),
+measures AS (
+  UNPIVOT (SELECT period_start, appkey, CAST(users AS BIGINT) AS users, CAST(sessions AS BIGINT) AS sessions, CAST(new_users AS BIGINT) AS new_users,
+    CAST(page_views AS BIGINT) AS page_views, CAST(total_seconds AS BIGINT) AS total_seconds FROM overview)
+  ON users, sessions, new_users, page_views, total_seconds INTO NAME measure VALUE n
+),
+periods AS (
+  SELECT period_start, lag(period_start) OVER (ORDER BY period_start) AS before
+  FROM (SELECT DISTINCT /*period*/log_date AS period_start FROM (SELECT CAST(unnest(generate_series(min(log_date), max(log_date), INTERVAL 1 DAY)) AS DATE) AS log_date FROM app_events))
+),
+apps AS (
+  SELECT p.period_start, p.before, m.appkey, m.measure FROM periods p
+  JOIN measures m ON m.period_start IN (p.period_start, p.before) WHERE p.before IS NOT NULL GROUP BY ALL
+)
+SELECT a.period_start, a.appkey, a.measure, coalesce(v.n, 0) AS value, coalesce(w.n, 0) AS previous,
+  CASE WHEN coalesce(w.n, 0) <> 0 THEN (coalesce(v.n, 0) - w.n) / w.n END AS change
+FROM apps a
+LEFT JOIN measures v ON (v.period_start, v.appkey, v.measure) = (a.period_start, a.appkey, a.measure)
+LEFT JOIN measures w ON (w.period_start, w.appkey, w.measure) = (a.before, a.appkey, a.measure)"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ from sdkpulse.operators.usage import (
 )
 
 
+#: Measures of :func:`app_overview` that are compared from period to period.
+MEASURES = ("users", "sessions", "new_users", "page_views", "total_seconds")
+
+
 def returning_users(events: DataFrame, registry: DataFrame, grain: str = "day") -> DataFrame:
     """Active users split into new (first seen in the period) and returning ones.
 
@@ -185,6 +190,36 @@ def app_overview(events: DataFrame, registry: DataFrame, grain: str = "day") ->
     )
 
 
+def usage_breakdown(events: DataFrame, grain: str = "month") -> DataFrame:
+    """Users and sessions by no, one and two dimensions, for every choice of them at once.
+
+    Dimensions that are not chosen are null; normalised events have a value for
+    each.  The events are read once, and reduced to the distinct sessions under
+    each combination before these are spread over the choices.
+    """
+    keys = ["period_start", "appkey"]
+    seen = with_period(events, grain).select(*keys, *S.DIMENSIONS, "token", "session").distinct()
+    chosen = [c for n in range(3) for c in combinations(S.DIMENSIONS, n)]
+    pairs = seen.groupingSets([[*keys, *c, "token", "session"] for c in chosen], *keys, *S.DIMENSIONS, "token", "session").agg(F.count(F.lit(1)).alias("n"))
+    per_user = pairs.groupBy(*keys, *S.DIMENSIONS, "token").agg(F.count(F.lit(1)).alias("sessions"))
+    return per_user.groupBy(*keys, *S.DIMENSIONS).agg(F.count(F.lit(1)).alias("users"), F.sum("sessions").alias("sessions"))
+
+
+def performance_snapshot(overview: DataFrame, grain: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Each measure of an app in a period and in the one before, and its relative change.
+
+    ``overview`` is :func:`app_overview`; ``first`` and ``last`` are the periods
+    that bound it.  An app that falls silent is listed once more, with value 0.
+    """
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("long").alias("n")) for m in MEASURES])
+    rows = overview.select("period_start", "appkey", F.inline(measures))
+    now = rows.select("period_start", "appkey", "measure", F.col("n").alias("value"), F.lit(0).cast("long").alias("previous"))
+    then = rows.select(next_period_start("period_start", grain).alias("period_start"), "appkey", "measure", F.lit(0).cast("long").alias("value"), F.col("n").alias("previous"))
+    both = now.unionByName(then).groupBy("period_start", "appkey", "measure").agg(F.sum("value").alias("value"), F.sum("previous").alias("previous"))
+    change = F.try_divide(F.col("value") - F.col("previous"), F.col("previous"))
+    return both.filter((F.col("period_start") > F.lit(first)) & (F.col("period_start") <= F.lit(last))).withColumn("change", change)
+
+
 def session_length_quantiles(
     events: DataFrame, grain: str = "day", accuracy: int = 10000
 ) -> DataFrame:

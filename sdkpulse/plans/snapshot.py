@@ -11,7 +11,7 @@ from sdkpulse.operators.ingest import ingest_log_lines
 from sdkpulse.operators.registry import expire_registry, merge_registry
 from sdkpulse.operators.usage import page_views, user_sessions
 from sdkpulse.sources.registry_store import read_registry
-from sdkpulse.sources.reports import write_report
+from sdkpulse.sources.reports import write_period
 
 
 def todays_new_users(
@@ -51,5 +51,5 @@ def refresh_today(
         F.coalesce("page_views", F.lit(0).cast("long")).alias("page_views"),
         F.coalesce("new_users", F.lit(0).cast("long")).alias("new_users"),
     )
-    write_report(snapshot, out)
-    return spark.read.parquet(out).filter(F.col("period_start") == F.lit(day))
+    write_period(snapshot, out, "period_start", day)
+    return spark.read.schema(snapshot.schema).parquet(out).filter(F.col("period_start") == F.lit(day))

@@ -45,7 +45,7 @@ def test_period_run_matches_the_monthly_reports(spark, sf0001, scratch):
         "period_start", "appkey", "hour", "sessions")
     want = reports.hour_sessions(spark, sf0001, "month").filter(F.col("period_start") == F.lit(start))
     _same(got, want)
-    text = spark.read.text(f"{store}/text/monthly/2024/03")
+    text = spark.read.text(f"{store}/text/monthly/2024/03/perform/hoursession")
     assert text.count() == want.count()
 
 
@@ -65,6 +65,14 @@ def test_refresh_today_from_published_registry(spark, sf0001, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_refresh_before_the_first_file_of_a_day(spark, sf0001, scratch):
+    from sdkpulse.plans.snapshot import refresh_today
+    from sdkpulse.sources import tables
+
+    lines = tables.log_lines(spark, sf0001)
+    assert refresh_today(spark, lines, dt.date(2024, 4, 20), f"{scratch}/registry", f"{scratch}/today").count() == 0
+
+
 def test_two_months_in_one_store_equal_fresh_runs(spark, sf0001, scratch):
     for month in ("2024-01-10", "2024-03-10"):
         shared = _summary(batches.period_run(spark, sf0001, "month", month, f"{scratch}/shared"))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from sdkpulse.jobs import ingest, ingest_sql, registry, registry_sql, reports, reports_sql
+from sdkpulse.jobs import batches, ingest, ingest_sql, registry, registry_sql, reports, reports_sql
 from sdkpulse.jobs.sql_common import at_grain
 from tests.oracle import assert_same, connect
 
@@ -76,6 +76,8 @@ CASES = {
     "rolling_active_users": (reports.rolling_active_users, reports_sql.ROLLING_ACTIVE_USERS),
     "top_components": (reports.top_components, reports_sql.TOP_COMPONENTS),
     "app_overview": (reports.app_overview, reports_sql.APP_OVERVIEW),
+    "usage_breakdown": (reports.usage_breakdown, at_grain(reports_sql.USAGE_BREAKDOWN, "month")),
+    "performance_snapshot": (reports.performance_snapshot, reports_sql.PERFORMANCE_SNAPSHOT),
     "session_depth": (reports.session_depth, reports_sql.SESSION_DEPTH),
     "appversion_adoption": (reports.appversion_adoption, reports_sql.APPVERSION_ADOPTION),
 }
@@ -85,7 +87,7 @@ GRAINED = [
     "user_sessions", "sessions_per_user", "frequency", "hour_sessions", "session_durations",
     "session_length", "page_views", "new_users", "country_distribution", "component_hour_sessions",
     "component_frequency", "component_new_users", "returning_users", "top_components", "app_overview",
-    "country_session_durations", "session_time_summary", "session_depth", "appversion_adoption",
+    "country_session_durations", "session_time_summary", "session_depth", "performance_snapshot", "appversion_adoption",
 ]
 
 
@@ -119,3 +121,9 @@ def test_matches_restatement(spark, folder, con, name):
 def test_matches_restatement_at_grain(spark, folder, con, name, grain):
     job, sql = CASES[name]
     assert_same(job(spark, folder, grain=grain), con, at_grain(sql, grain))
+
+
+@pytest.mark.parametrize("name", ["session_table", "range_users"])
+def test_stored_summaries_match_restatement(spark, folder, con, name):
+    sql = {"session_table": reports_sql.SESSION_TABLE, "range_users": reports_sql.RANGE_USERS}[name]
+    assert assert_same(getattr(batches, name)(spark, folder), con, sql) > 0
