@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sdkpulse.llm.tables import keep
+from sdkpulse.llm.tables import keep, with_row_ids
 from sdkpulse.llm.tokens import WordTokens, packed
 
 WINDOW = 8
@@ -115,7 +115,11 @@ def judge(measured: DataFrame) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``.
 
     A missing language is one of its own.  Bands come from all texts that do
-    not fail outright; without enough of them every other text is kept.
+    not fail outright.  A text is held against those of its language and length;
+    where these are fewer than ``LEAST``, against its whole language, and then
+    against all texts.  Entropy grows with length, so there it is held against
+    texts of this length in any language, and then against what the length
+    leads to expect, by a line through all texts.
     """
     rows = measured.withColumns({
         "base_failed": base_failed(),
@@ -123,19 +127,25 @@ def judge(measured: DataFrame) -> DataFrame:
         "_size": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))),
     })
 
-    def bands(name: str, *group: str) -> DataFrame:
-        quartiles = F.struct(*[F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES])
+    def bands(name: str, *group: str, least: int = LEAST) -> DataFrame:
+        quartiles = F.struct(*[F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in (*MEASURES, "_rest")])
         found = rows.where("not base_failed").groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), quartiles.alias(name))
-        return keep(found.where(F.col("_n") >= LEAST).drop("_n"), "text-bands")
+        return keep(found.where(F.col("_n") >= least).drop("_n"), "text-bands")
 
     def away(band: Column, m: str) -> Column:
         """How many interquartile ranges a measure lies below (negative) or above the quartiles."""
         low, high = band[m][0], band[m][1]
-        return (F.least(F.col(m) - low, F.lit(0.0)) + F.greatest(F.col(m) - high, F.lit(0.0))) / F.greatest(high - low, F.lit(MEASURES[m]))
-
-    rows = rows.join(bands("_class", "_lang", "_size"), ["_lang", "_size"], "left").join(bands("_all", "_lang"), "_lang", "left")
-    band = F.coalesce("_class", "_all")
-    broken, varied = away(band, "chars_per_token"), away(F.col("_class"), "token_entropy")
+        return (F.least(F.col(m) - low, F.lit(0.0)) + F.greatest(F.col(m) - high, F.lit(0.0))) / F.greatest(high - low, F.lit(MEASURES.get(m, MEASURES["token_entropy"])))
+
+    length = F.log2(F.greatest("n_tokens", F.lit(1)))
+    line = rows.where("not base_failed").agg(F.regr_slope("token_entropy", length).alias("slope"), F.regr_intercept("token_entropy", length).alias("start")).first()
+    expected = F.lit(line["start"] or 0.0) + F.lit(line["slope"] or 0.0) * length
+    rows = rows.withColumns({"_any": F.lit(0), "_rest": F.col("token_entropy") - expected})
+    for name, group, least in (("_class", ["_lang", "_size"], LEAST), ("_language", ["_lang"], LEAST), ("_length", ["_size"], LEAST), ("_all", ["_any"], 1)):
+        rows = rows.join(bands(name, *group, least=least), group, "left")
+    band = F.coalesce("_class", "_language", "_all")
+    broken = away(band, "chars_per_token")
+    varied = F.coalesce(away(F.coalesce("_class", "_length"), "token_entropy"), away(F.col("_all"), "_rest"))
     foreign = (F.abs(broken) > FOREIGN) | (away(band, "byte_share") > FOREIGN)
     odd = foreign | (varied < -FAR) | ((varied < -UNUSUAL) & (broken < -UNUSUAL))
     return rows.select(*measured.columns, "base_failed", (~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))).alias("kept"))
@@ -147,6 +157,7 @@ def quality(documents: DataFrame, model: bytes) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, model: bytes) -> DataFrame:
-    """The documents that pass, unchanged."""
-    rejected = quality(documents, model).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return documents.join(rejected, F.col("doc_id").cast("long") == F.col("_gone"), "left_anti")
+    """The documents that pass, unchanged.  Each row is judged by itself, also where ids are missing or repeated."""
+    rows = with_row_ids(documents)
+    judged = quality(rows.select(F.col("_row").alias("doc_id"), "lang", "text"), model)
+    return rows.join(judged.where("not kept").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])

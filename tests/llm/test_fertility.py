@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sdkpulse.llm.fertility import keep_good, quality
 
@@ -52,3 +53,11 @@ def test_bands_reject_what_is_no_text_of_the_language(spark, model):
     df = spark.createDataFrame(rows + junk, "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in keep_good(df, model).collect()} == {r[0] for r in rows}
     assert keep_good(df.where("false"), model).count() == 0
+    # The verdict doesn't hang on how many texts there are, of this language or at all.
+    for language, n in (("en", 40), ("en", 60), ("rare", 600)):
+        few = df.where(f"doc_id < {n}").unionByName(df.where("doc_id >= 1000").withColumn("lang", F.lit(language)))
+        assert {r["doc_id"] for r in keep_good(few, model).collect()} == set(range(n))
+    # Rows that share an id, or have none, are judged one by one.
+    odd = spark.createDataFrame([(5, junk[1][1], "en"), (None, junk[1][1], "en"), (None, rows[0][1], "en")], df.schema)
+    left = [(r["doc_id"], r["text"]) for r in keep_good(df.where("doc_id < 600").unionByName(odd), model).collect()]
+    assert len(left) == 601 and (5, rows[5][1]) in left and (None, rows[0][1]) in left
