@@ -111,6 +111,11 @@ def with_keys(distinct: DataFrame, tables: int, directions: int) -> DataFrame:
     return distinct.mapInArrow(hashed, "node long, copies long, label string, vector array<double>, keys array<long>")
 
 
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    """Lists of the same length as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def _compare(rows: dict, left: np.ndarray, right: np.ndarray, table: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links found for each row between the places ``left`` and ``right``, and the first row that each is connected to.
 
@@ -140,7 +145,7 @@ def links(distinct: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         first, second = (table.column("block").to_numpy() == k.as_py() for k in key[-2:])
         rows = {name: table.column(name).to_numpy() for name in ("node", "copies")}
-        rows |= {name: np.array([v.values for v in table.column(name)]) for name in ("vector", "keys")}
+        rows |= {name: _matrix(table.column(name).combine_chunks()) for name in ("vector", "keys")}
         rows["unit"] = _unit(rows.pop("vector"))
         left = np.flatnonzero(first)
         right = left if key[-2] == key[-1] else np.flatnonzero(second)
