@@ -26,9 +26,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from sdkpulse.llm.tables import keep
+from sdkpulse.llm.tables import keep, with_row_ids
 
 LENGTH = 200
 ANCHOR = 80
@@ -330,33 +330,41 @@ def merge_spans(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int]
     return out
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, sorted_at_most: int = SORTED_AT_MOST) -> DataFrame:
-    """All documents with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` beside their columns.
+def _cut(documents: DataFrame, length: int, sorted_at_most: int, kept: str, whole: Column) -> DataFrame:
+    """The documents with ``_spans``, ``_kept`` (null where nothing is cut) and ``_size``; ``kept`` names the type of the remaining text."""
+    rows = with_row_ids(documents)
+    spans = repeated_spans(rows.select(F.col("_row").alias("doc_id"), "text"), length, sorted_at_most)
+    by_row = spans.groupBy(F.col("doc_id").alias("_row")).agg(F.collect_set(F.struct("start", "stop")).alias("_found"))
 
-    Every copy of a repeated passage is removed, the first one too.  A null
-    text has no bytes.
-    """
-    spans = repeated_spans(documents, length, sorted_at_most)
-    by_doc = spans.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
-
-    @F.udf("spans array<struct<start:long,stop:long>>, kept binary", useArrow=False)
-    def cut(text: bytes, found: list | None):
-        if found is None:
+    @F.udf(f"spans int, size long, kept {kept}", useArrow=False)
+    def cut(text: bytes | None, found: list | None):
+        if not found:
             return None
         spans = merge_spans([(s["start"], s["stop"]) for s in found], len(text))
         at = [0, *(x for span in spans for x in span), len(text)]
-        return spans, b"".join(bytes(text[a:b]) for a, b in zip(at[::2], at[1::2]))
+        left = b"".join(bytes(text[a:b]) for a, b in zip(at[::2], at[1::2]))
+        return len(spans), len(left), left if kept == "binary" else left.decode("utf-8", "ignore")
+
+    return rows.join(by_row, "_row", "left").withColumn("_cut", cut(whole, F.col("_found")))
+
 
+def remove_repeats(documents: DataFrame, length: int = LENGTH, sorted_at_most: int = SORTED_AT_MOST) -> DataFrame:
+    """All documents with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` beside their columns.
+
+    Every copy of a repeated passage is removed, the first one too.  A null
+    text has no bytes.  Rows that repeat an id, or have none, are documents of
+    their own.  Columns of these names in ``documents`` are replaced.
+    """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    joined = documents.join(by_doc, F.col("doc_id").cast("long") == F.col("_doc"), "left").drop("_doc")
-    out = joined.withColumn("_cut", cut(text, F.col("_spans")))
-    return out.select(
-        *[documents[c] for c in documents.columns],
-        F.length(text).cast("long").alias("n_bytes"),
-        (F.length(text) - F.length(F.coalesce("_cut.kept", text))).cast("long").alias("n_removed"),
-        F.coalesce(F.size("_cut.spans"), F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce("_cut.kept", text).alias("kept"),
-    )
+    size = F.length(text).cast("long")
+    added = {
+        "n_bytes": size,
+        "n_removed": size - F.coalesce("_cut.size", size),
+        "n_spans": F.coalesce("_cut.spans", F.lit(0)).cast("long"),
+        "kept": F.coalesce("_cut.kept", text),
+    }
+    out = _cut(documents, length, sorted_at_most, "binary", text)
+    return out.select(*[F.col(f"`{c}`") for c in documents.columns if c not in added], *[c.alias(name) for name, c in added.items()])
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -365,11 +373,9 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     A character of which a cut leaves only some bytes goes too.  A document
     may end up empty, but none is dropped.
     """
-    decode = F.udf(lambda kept: None if kept is None else bytes(kept).decode("utf-8", "ignore"), "string", useArrow=False)
-    out = remove_repeats(documents, length)
-    changed = F.col("n_removed") > 0
-    out = out.withColumn("_text", decode(F.when(changed, F.col("kept"))))
-    out = out.withColumn("text", F.when(changed, F.col("_text")).otherwise(F.col("text")))
+    out = _cut(documents, length, SORTED_AT_MOST, "string", F.col("text").cast("binary"))
+    changed = F.col("_cut").isNotNull()
+    new = {"text": F.when(changed, F.col("_cut.kept")).otherwise(F.col("text"))}
     if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(*documents.columns)
+        new["n_chars"] = F.when(changed, F.length("_cut.kept").cast("long")).otherwise(F.col("n_chars"))
+    return out.select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in documents.columns])

@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from sdkpulse.llm.suffix_dedup import remove_repeats, sort_suffixes
+from sdkpulse.llm.suffix_dedup import remove_repeats, sort_suffixes, without_repeats
 
 SCHEMA = "doc_id long, text string, start string"
 
@@ -54,8 +55,21 @@ def test_equals_brute_force(spark, sorted_at_most):
 
 def test_no_rows_and_rows_without_id(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
-    twice = spark.createDataFrame([(None, "word " * 9, ""), (1, "other text", "")], SCHEMA)
-    assert {r["n_removed"] for r in remove_repeats(twice, 20).collect()} == {0}
+    repeated = spark.createDataFrame([(None, "word " * 9, ""), (1, "other text", "")], SCHEMA)
+    assert {r["doc_id"]: r["n_removed"] for r in remove_repeats(repeated, 20).collect()} == {None: 45, 1: 0}
+
+
+def test_repeated_ids_and_clashing_names(spark):
+    rng = random.Random(4)
+    text = lambda: "".join(rng.choice("abcdefgh") for _ in range(300))
+    shared, other = text(), text()
+    rows = [(1, shared, "x"), (1, other, "y"), (None, "start " + shared, "z"), (3, None, "w")]
+    names = {"start": "n_bytes", "doc_id": "doc_id", "text": "text"}
+    df = spark.createDataFrame(rows, SCHEMA).withColumnsRenamed(names).withColumns({"n_removed": F.lit("r"), "kept": F.lit("k"), "n_chars": F.lit(7).cast("long")})
+    got = {(r["n_bytes"], r["text"], r["n_chars"], r["n_removed"], r["kept"]) for r in without_repeats(df).collect()}
+    assert got == {("x", "", 0, "r", "k"), ("y", other, 7, "r", "k"), ("z", "start ", 6, "r", "k"), ("w", None, 7, "r", "k")}
+    counted = {(r["text"], r["n_bytes"], r["n_removed"], bytes(r["kept"])) for r in remove_repeats(df).collect()}
+    assert (shared, 300, 300, b"") in counted and (other, 300, 0, other.encode()) in counted
 
 
 def test_sorts_suffixes_within_groups():
