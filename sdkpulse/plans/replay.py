@@ -32,10 +32,23 @@ from pyspark.sql import functions as F
 from sdkpulse import schema as S
 from sdkpulse.functions.periods import expiry_cutoff
 from sdkpulse.operators.registry import FIRST_ROW_ORDER, first_seen_rows
+from sdkpulse.sources import storage
 from sdkpulse.sources.clean_log import read_clean_log, write_clean_log
-from sdkpulse.sources.registry_store import published_versions, read_registry, write_versions
 
 DAYS_PER_JOB = 14
+#: Marks the folder of a day's registry once it is complete.
+COMPLETE = "_PUBLISHED"
+
+
+def replayed_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """The days whose registry a replay has completed under ``root``."""
+    folders = [name for name in storage.list_dirs(spark, root) if name.startswith("as_of=")]
+    return sorted(dt.date.fromisoformat(name[6:]) for name in folders if storage.exists(spark, f"{root}/{name}/{COMPLETE}"))
+
+
+def read_replayed(spark: SparkSession, root: str, day: dt.date, component: bool = False) -> DataFrame:
+    """The registry of one replayed day."""
+    return spark.read.schema(S.registry_schema(component)).parquet(f"{root}/as_of={day.isoformat()}")
 
 
 def _row(cols: tuple[str, ...]) -> Column:
@@ -117,14 +130,14 @@ def replay_registry(
 ) -> DataFrame:
     """The registry after replaying the days ``first_day..last_day`` in order.
 
-    ``root`` holds the published versions and, under ``_clean``, the events of the
+    ``root`` holds a folder with each day's registry, marked once complete, and, under ``_clean``, the events of the
     days still to replay, written once partitioned by day so that each job
     reads only its days.  If versions already exist under ``root`` the replay
     resumes after the newest one.
     """
-    done = [d for d in published_versions(spark, root) if first_day <= d <= last_day]
+    done = [d for d in replayed_days(spark, root) if first_day <= d <= last_day]
     if done:
-        state = read_registry(spark, root, done[-1], component)
+        state = read_replayed(spark, root, done[-1], component)
         day = done[-1] + dt.timedelta(days=1)
     else:
         state = stored
@@ -139,7 +152,10 @@ def replay_registry(
         days = [day + dt.timedelta(days=i) for i in range(DAYS_PER_JOB) if day + dt.timedelta(days=i) <= last_day]
         todays = read_clean_log(spark, clean_path, days[0], days[-1] + dt.timedelta(days=1))
         versions = replay_days(state.select(*S.registry_columns(component)), todays, days, keep_months, component)
-        write_versions(spark, versions, root, days, component)
-        state = read_registry(spark, root, days[-1], component)
+        (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("as_of").parquet(root))
+        for d in days:
+            storage.write_marker(spark, f"{root}/as_of={d.isoformat()}/{COMPLETE}")
+        state = read_replayed(spark, root, days[-1], component)
         day = days[-1] + dt.timedelta(days=1)
     return state

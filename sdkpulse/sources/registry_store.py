@@ -65,19 +65,6 @@ def published_versions(spark: SparkSession, root: str) -> list[dt.date]:
     return sorted(dt.date.fromisoformat(name) for name in storage.list_dirs(spark, f"{root}/{PUBLISHED}"))
 
 
-def write_versions(spark: SparkSession, versions: DataFrame, root: str, days: list[dt.date], component: bool = False) -> None:
-    """Publish the registries of several days, told apart by the column ``as_of``, in one write."""
-    name = _table(spark, root, component)
-    run = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-    keys = S.registry_keys(component)
-    rows = versions.withColumns({"run": F.lit(run), "first_year": F.trunc("first_date", "year")})
-    # A task for each bucket, or every task would write a file for each of them.
-    rows = rows.repartition(_buckets(spark, root), *keys).select(*S.registry_columns(component), *PARTITIONS)
-    rows.write.insertInto(name)
-    for day in days:
-        storage.write_marker(spark, f"{root}/{PUBLISHED}/{day.isoformat()}/{run}/_DONE")
-
-
 def publish_registry(
     spark: SparkSession, registry: DataFrame, root: str, as_of: dt.date | str, component: bool = False,
 ) -> DataFrame:
@@ -87,7 +74,14 @@ def publish_registry(
     merges never grows one plan per day.
     """
     as_of = to_date(as_of)
-    write_versions(spark, registry.withColumn("as_of", F.lit(as_of)), root, [as_of], component)
+    name = _table(spark, root, component)
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    keys = S.registry_keys(component)
+    rows = registry.withColumns({"as_of": F.lit(as_of), "run": F.lit(run), "first_year": F.trunc("first_date", "year")})
+    # A task for each bucket, or every task would write a file for each of them.
+    rows = rows.repartition(_buckets(spark, root), *keys).select(*S.registry_columns(component), *PARTITIONS)
+    rows.write.insertInto(name)
+    storage.write_marker(spark, f"{root}/{PUBLISHED}/{as_of.isoformat()}/{run}/_DONE")
     return read_registry(spark, root, as_of, component)
 
 

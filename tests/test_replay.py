@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from sdkpulse.jobs.common import clean_archive, stored_registry
-from sdkpulse.plans.replay import replay_registry
-from sdkpulse.sources.registry_store import published_versions
+from sdkpulse.plans.replay import replay_registry, replayed_days
 
 
 def test_replay_resumes_where_it_stopped(spark, sf0001, scratch):
@@ -18,8 +17,8 @@ def test_replay_resumes_where_it_stopped(spark, sf0001, scratch):
         return replay_registry(spark, stored, events, first, first + dt.timedelta(days=days - 1), root)
 
     run(f"{scratch}/resumed", 5)
-    assert published_versions(spark, f"{scratch}/resumed")[-1] == dt.date(2024, 1, 5)
+    assert replayed_days(spark, f"{scratch}/resumed")[-1] == dt.date(2024, 1, 5)
     resumed = run(f"{scratch}/resumed", 10)
     fresh = run(f"{scratch}/fresh", 10)
-    assert len(published_versions(spark, f"{scratch}/resumed")) == 10
+    assert len(replayed_days(spark, f"{scratch}/resumed")) == 10
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
