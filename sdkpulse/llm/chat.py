@@ -149,16 +149,19 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     """One row for each turn (``SCHEMA``): its repaired role and its piece of the rendered chat.
 
     The pieces of a conversation in the order of ``place`` make up its text.
-    Turns go by ``turn``, ties by role and text; exact repeats of a row count
-    once.  Roles are compared in lower case without blanks around them; null
+    Turns go by ``turn``.  A turn that is stored twice, number included, counts
+    once.  Turns that share a number go by role and text; those without one
+    come first, in the order in which they are stored, and none is dropped.
+    Roles are compared in lower case without blanks around them; null
     and unknown ones are named by their place.  Null texts are empty turns.
     """
+    stored = F.when(F.col("turn").cast("long").isNull(), F.monotonically_increasing_id()).alias("stored")
     turns = conversations.select(
-        F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.lower(F.trim("role")).alias("role"), F.col("text").cast("string")
+        F.col("conv_id").cast("long"), F.col("turn").cast("long"), stored, F.lower(F.trim("role")).alias("role"), F.col("text").cast("string")
     ).distinct()
-    order = ["conv_id", "turn", "role", "text"]
+    order = ["conv_id", "turn", "stored", "role", "text"]
     turns = turns.repartitionByRange(*order).sortWithinPartitions(*order)
-    turns = keep(turns.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}).drop("turn"), "sorted-turns")
+    turns = keep(turns.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}).drop("turn", "stored"), "sorted-turns")
 
     edges = turns.groupBy("part").applyInArrow(_edges, "part int, conv_id long, matrix array<double>")
     carried = _carried(edges.collect())  # two small matrices for each part

@@ -55,6 +55,13 @@ def test_long_conversation_crosses_parts(spark):
     assert LEGAL.fullmatch(" ".join(found) + " ") and len(found) == text.count("<|end|>")
 
 
+def test_turns_without_a_number_keep_their_order_and_speakers(spark):
+    said = [("user", "yes"), ("user", "yes"), ("assistant", "ok"), ("user", "go on"), ("user", "go on"), ("assistant", "done")]
+    got = chats(spark, [(1, None, role, text, None) for role, text in said])
+    assert [r["role"] for r in got[1]] == [role for role, _ in said]
+    assert re.findall("yes|ok|go on|done", "".join(r["text"] for r in got[1])) == [text for _, text in said]
+
+
 def test_odd_rows(spark):
     got = chats(spark, [(1, 0, "User ", None, None), (1, 0, "User ", None, None), (None, None, None, "hi", None)])
     assert "".join(r["text"] for r in got[1]) == "<|user|>\n<|end|>\n<|assistant|>\n<|end|>\n"
