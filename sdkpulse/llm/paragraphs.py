@@ -19,6 +19,7 @@ The first paragraph of a component in the corpus stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,45 +36,77 @@ PIVOTS = 8
 #: By how much pivots grow more numerous each time.
 MORE_PIVOTS = 16
 SKETCH_BITS = 512
+#: Paragraphs hashed together.
+AT_ONCE = 1000
 
 _RNG = np.random.default_rng(99)
 _FACTORS = _RNG.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RNG.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
 
 
-def _shingles(paragraph: bytes) -> np.ndarray:
-    """The distinct hashes of a paragraph's word shingles."""
-    words = np.frombuffer(b"".join(map(xxhash.xxh64_digest, paragraph.split(b" "))), ">u8").astype(np.uint64)
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
+
+
+def _shingle_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash for each run of ``SHINGLE`` words, from the words' hashes."""
     size = len(words) - SHINGLE + 1
     values = sum(words[i : i + size] * _FACTORS[i] for i in range(SHINGLE))
-    return np.unique(values ^ (values >> np.uint64(29)))
+    return values ^ (values >> np.uint64(29))
 
 
-def paragraphs(documents: DataFrame) -> DataFrame:
-    """``(doc_id, place, id, words)``: each paragraph, lower case with single spaces; equal ones share an ``id``."""
-    lines = documents.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    words = F.lower(F.trim(F.regexp_replace("line", r"[\x09-\x0D\x20]+", " ")))
-    rows = lines.select("doc_id", "place", words.alias("words"))
-    return rows.where(F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) >= SHINGLE - 1).select(
-        "doc_id", "place", F.xxhash64("words").alias("id"), "words"
-    )
+def _shingles(paragraph: bytes) -> np.ndarray:
+    """The distinct hashes of a paragraph's word shingles."""
+    return np.unique(_shingle_hashes(_word_hashes(paragraph.split(b" "))))
+
+
+def _band_hashes(found: list[list[bytes]]) -> np.ndarray:
+    """A row of ``BANDS`` hashes for each paragraph, given as its words."""
+    lengths = np.array([len(words) for words in found])
+    ends = lengths.cumsum()
+    shingles = _shingle_hashes(_word_hashes([word for words in found for word in words]))
+    # Shingles that start in a paragraph's last words would run on into the next one.
+    inside = np.ones(ends[-1], bool)
+    for i in range(1, SHINGLE):
+        inside[ends - i] = False
+    shingles = shingles[inside[: len(shingles)]]
+    starts = (lengths - SHINGLE + 1).cumsum() - (lengths - SHINGLE + 1)
+    out = np.zeros((len(found), BANDS), np.uint64)
+    for i in range(BANDS * ROWS):
+        values = shingles * _FACTORS[i] + _OFFSETS[i]
+        out[:, i // ROWS] += np.minimum.reduceat(values ^ (values >> np.uint64(32)), starts) * _FACTORS[i % ROWS]
+    return out ^ (np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _lines(batch: pa.RecordBatch) -> Iterator[tuple[int | None, int, list[bytes]]]:
+    """``(doc_id, place, words)`` of each paragraph, in lower case."""
+    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+        for place, line in enumerate((text.as_py() or "").lower().encode().split(b"\n")):
+            words = line.split()
+            if len(words) >= SHINGLE:
+                yield doc_id, place, words
+
 
+def paragraphs(documents: DataFrame) -> DataFrame:
+    """``(doc_id, place, id, words, bands)``: each paragraph, lower case with single spaces, and its band hashes.
 
-def _bands(rows: DataFrame) -> DataFrame:
-    """``(band, id)``: the band hashes of each paragraph."""
+    Equal paragraphs share an ``id``.
+    """
 
-    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = np.zeros((batch.num_rows, BANDS), np.uint64)
-            for i, words in enumerate(batch.column(1)):
-                values = _shingles(words.as_py())[:, None] * _FACTORS + _OFFSETS
-                least = (values ^ (values >> np.uint64(32))).min(axis=0).reshape(BANDS, ROWS)
-                out[i] = (least * _FACTORS[:ROWS]).sum(axis=1, dtype=np.uint64) ^ numbers
-            ids = batch.column(0).to_numpy().repeat(BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(out.ravel().view(np.int64)), pa.array(ids)], names=["band", "id"])
+            lines = _lines(batch)
+            while some := list(islice(lines, AT_ONCE)):
+                doc_ids, places, words = zip(*some)
+                texts = [b" ".join(w) for w in words]
+                ids = np.array([xxhash.xxh64_intdigest(t) for t in texts], np.uint64).view(np.int64)
+                ends = pa.array(np.arange(0, len(some) * BANDS + 1, BANDS, dtype=np.int32))
+                bands = pa.ListArray.from_arrays(ends, pa.array(_band_hashes(list(words)).ravel().view(np.int64)))
+                columns = [pa.array(doc_ids, pa.int64()), pa.array(places, pa.int32()), pa.array(ids), pa.array(texts, pa.binary()), bands]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "id", "words", "bands"])
 
-    return rows.select("id", F.col("words").cast("binary")).mapInArrow(bands, "band long, id long")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(found, "doc_id long, place int, id long, words binary, bands array<long>")
 
 
 def _sets(rows: DataFrame) -> DataFrame:
@@ -86,7 +119,7 @@ def _sets(rows: DataFrame) -> DataFrame:
             lists = [pa.array([s.view(np.int64) for s in column], pa.list_(pa.int64())) for column in (found, parity)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *lists], names=["id", "shingles", "sketch"])
 
-    return rows.select("id", F.col("words").cast("binary")).mapInArrow(sets, "id long, shingles array<long>, sketch array<long>")
+    return rows.select("id", "words").mapInArrow(sets, "id long, shingles array<long>, sketch array<long>")
 
 
 def _similar(a: Column, b: Column, least: float) -> Column:
@@ -102,8 +135,11 @@ def _may_be_similar(least: float) -> Column:
 
 
 def similar_components(rows: DataFrame, least: float = SIMILAR) -> DataFrame:
-    """``(node, component)``: the ids of different paragraphs that links at ``least`` similarity or more connect."""
-    bands = _bands(rows)
+    """``(node, component)``: the ids of different paragraphs that links at ``least`` similarity or more connect.
+
+    ``rows`` are stored paragraphs with their bands; they are read several times.
+    """
+    bands = rows.select("id", F.explode("bands").alias("band"))
     shared = keep(bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("band"), "shared-bands")
     members = keep(bands.join(shared, "band").distinct(), "band-members")
     texts = rows.select("id", "words").join(members.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.first("words").alias("words"))
@@ -150,7 +186,7 @@ def repeated_paragraphs(documents: DataFrame, least: float = SIMILAR) -> DataFra
     place, are ``removed``.  Paragraphs under five words and null texts take no
     part; rows that repeat a document are copies of it.
     """
-    rows = paragraphs(documents)
+    rows = keep(paragraphs(documents), "paragraphs")
     components = similar_components(rows, least).withColumnRenamed("node", "id")
     places = rows.select("doc_id", "place", "id").join(components, "id", "left")
     places = keep(places.select("doc_id", "place", F.coalesce("component", "id").alias("component")), "paragraph-places")
