@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from sdkpulse.llm.licenses import scan
+from sdkpulse.llm.licenses import TEMPLATES, scan
 
 NAMES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 SCHEMA = "doc_id long, text string, score string"
@@ -42,12 +42,33 @@ def test_templates_and_odd_rows(spark):
         (3, "Licensed under the Apache License, Version 2.0", None),
         (4, "Licensed under CC BY-NC 4.0.", None),
         (5, "same id: mit license", None),
-        (5, "same id: mit license", None),
+        (5, "same id: cc by", None),
+        (None, "no id", None),
         (None, "apache license", None),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     got = [(r["doc_id"], r["n_base"], r["labels"]) for r in scan(df).collect()]
     assert sorted(got, key=str) == sorted(
-        [(1, 0, "mit"), (2, 0, ""), (3, 1, "apache,apache-2.0"), (4, 1, "cc-by,cc-by-nc"), (5, 1, "mit"), (5, 1, "mit"), (None, 1, "apache")], key=str
+        [(1, 0, "mit"), (2, 0, ""), (3, 1, "apache,apache-2.0"), (4, 1, "cc-by,cc-by-nc"), (5, 1, "mit"), (5, 1, "cc-by"), (None, 0, ""), (None, 1, "apache")], key=str
     )
     assert scan(df.where("false")).count() == 0
+
+
+def test_whole_and_edited_licence_texts(spark):
+    whole = [t for t in TEMPLATES if len(t.text.split()) > 50]
+    rng = random.Random(4)
+    rows, labels = [], {}
+    for number, t in enumerate(whole):
+        words = t.text.split()
+        for i, text in enumerate([" ".join(words), "some words before " + t.text + " and after"]):
+            rows.append((10 * number + i, text, None))
+            labels[10 * number + i] = t.label
+        # One word is put in and another left out.
+        rows.append((10 * number + 2, " ".join(words[:10] + ["kindly"] + words[10:40] + words[41:]), None))
+        labels[10 * number + 2] = t.label
+        # The same words in another order are no licence.
+        rng.shuffle(words)
+        rows.append((10 * number + 3, " ".join(words), None))
+        labels[10 * number + 3] = ""
+    got = {r["doc_id"]: r["labels"] for r in scan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == labels
