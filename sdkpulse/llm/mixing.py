@@ -1,30 +1,39 @@
 """Interleave sources so that every stretch of the corpus has the target mixture.
 
-Documents of a source form blocks, and each block gets a slot.  The sources
-are the leaves of a binary tree.  Where a node has served ``n`` blocks, its left
-side has served the whole number nearest to its share of ``n``, by weight, and
-its right side the others.  This can be turned round: a block's number in its
-source gives its number in each node above, and at the root its slot.  So every
-block is placed on its own, from the weights alone, however many there are.
-
-Each node adds half a block of rounding at most, and what comes from above
-shrinks with the share.  Sides of a node weigh about the same, so at any slot a
-source is less than two blocks away from its share, with any number of sources
-and at any length of the corpus.
+The documents of a source form blocks.  A source with a share ``w`` of the mixture
+is due a block every ``1 / w`` slots: its block ``i`` is released at slot
+``floor(i / w)`` and has to be served before slot ``ceil((i + 1) / w)``.  Each slot
+goes to the released block with the earliest deadline.  As the shares add up to
+one, every deadline is met, and a source is never a whole block away from its
+share.
+
+Only blocks queue, not documents.  A block is as large as it takes to have
+``SLOTS`` full ones in the corpus, so the queue is as short for a large corpus as
+for a small one, and documents find their block's slot by a join.  Blocks of
+``STRETCH`` slots are then dealt out together, a document from each in turn.  So
+neighbours come from many sources however large the blocks are, and each source
+still stays within one block of its share, counted at any document up to the
+stretch in which the first source runs out.
 
 No document is dropped or repeated.  Where a source has run out, the others go
-on in the same order.
+on by their own deadlines.  The queue takes time in proportion to blocks times
+sources.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-#: Parts of the whole that weights are rounded to; the order of sources repeats after as many slots.
+#: Parts of the whole that weights are rounded to.
 CYCLE = 1 << 30
-#: Levels of the tree: sources lie at least two of its ``2 ** LEVELS`` places apart.
-LEVELS = 31
-BLOCK = 16
+#: Full blocks in a corpus.  Each source adds one at most that is not full.
+SLOTS = 1 << 13
+#: Slots whose blocks are dealt out together.
+STRETCH = 256
+#: Blocks that are served before their list is put away.
+AT_ONCE = 128
 #: Parts into which each source is cut to number its documents.
 PARTS = 1024
 
@@ -58,67 +67,96 @@ def shares(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
     return rows.withColumn("cycle", F.sum("slots").over(everything))
 
 
-def paths(shared: DataFrame) -> DataFrame:
-    """``shared`` with ``path``, the way from each source up to the root: ``own`` and ``parent`` slots of each node, and whether it is the ``left`` one.
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _due(source: Column, turn: Column) -> Column:
+    """Block ``turn`` of a source with its release and deadline; null if the source has no such block."""
+    release = F.call_function("div", turn * source["cycle"], source["slots"])
+    deadline = F.call_function("div", (turn + 1) * source["cycle"] + source["slots"] - 1, source["slots"])
+    block = F.struct(deadline.alias("deadline"), source["source"].alias("source"), release.alias("release"), turn.alias("turn"))
+    return F.when(turn < source["blocks"], block)
 
-    Sources lie side by side by size, each as wide as its share, and a node
-    holds those whose middles lie in the same half, quarter and so on.
+
+def schedule(shared: DataFrame) -> DataFrame:
+    """``(source, turn, release, deadline, slot, place)`` for each block: the slot that it is served in, and its place among all blocks.
+
+    ``shared`` has the ``blocks`` of each source beside its ``slots`` of a ``cycle``.
+    Slots stay free where nothing is released, which only happens once a source has run out.
     """
-    before = F.sum("slots").over(Window.partitionBy().orderBy(F.desc("slots"), "source")) - F.col("slots")
-    middle = F.expr(f"(2 * before + slots) * {1 << LEVELS} div (2 * cycle)")
-    nodes = shared.withColumn("before", before).withColumn("middle", middle).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
-    nodes = nodes.withColumn("node", F.expr(f"shiftright(middle, {LEVELS} - level)"))
-    nodes = nodes.withColumn("own", F.sum("slots").over(Window.partitionBy("level", "node")))
-    nodes = nodes.withColumn("parent", F.lag("own").over(Window.partitionBy("source").orderBy("level")))
-    step = F.struct((-F.col("level")).alias("depth"), *[F.col(c).cast("decimal(12,0)").alias(c) for c in ("own", "parent")], (F.col("node") % 2 == 0).alias("left"))
-    # A node that is all of its parent changes nothing.
-    return nodes.groupBy("source", "slots", "cycle").agg(F.array_sort(F.collect_list(F.when(F.col("own") < F.col("parent"), step))).alias("path"))
+    sources = shared.where("blocks > 0").select(F.struct("source", "slots", "cycle", F.col("blocks").cast("long").alias("blocks")).alias("s"))
+    queue = sources.agg(F.array_sort(F.collect_list("s")).alias("sources"), F.sum("s.blocks").alias("total")).where("total > 0")
 
+    def serve(state: Column, _: Column) -> Column:
+        """Give the next slot to the released block with the earliest deadline or, if there is none, to the next one released."""
+        now, waiting = state["now"], state["waiting"]
+        released = F.array_min(F.filter(waiting, lambda block: block["release"] <= now))
+        coming = F.transform(waiting, lambda block: F.when(block.isNotNull(), F.struct(block["release"], block.alias("block"))))
 
-def slot_of(block: str, path: str) -> Column:
-    """The slot of a source's block, counted from 0: the first at which each node on the path has served as many."""
-    up = "cast(((2 * n + 1) * s.parent - if(s.left, 1, 0)) div (2 * s.own) as decimal(19,0))"
-    return F.expr(f"cast(aggregate({path}, cast({block} as decimal(19,0)), (n, s) -> {up}) as long)")
+        def replace(block: Column) -> Column:
+            slot = F.greatest(now, block["release"])
+            following = F.zip_with("sources", waiting, lambda s, other: F.when(s["source"] == block["source"], _due(s, block["turn"] + 1)).otherwise(other))
+            served = F.array(F.struct(slot.alias("slot"), block.alias("block")))
+            return F.struct((slot + 1).alias("now"), following.alias("waiting"), F.concat(state["served"], served).alias("served"))
 
+        return _with(F.coalesce(released, F.array_min(coming)["block"]), replace)
 
-def schedule(shared: DataFrame) -> DataFrame:
-    """``(source, turn, slot, slots, cycle)``: the slots of one cycle, for cycles short enough to list."""
-    turns = paths(shared).withColumn("turn", F.explode(F.expr("sequence(0L, slots - 1)")))
-    return turns.select("source", "turn", slot_of("turn", "path").alias("slot"), "slots", "cycle")
+    served_type = "array<struct<slot: bigint, block: struct<deadline: bigint, source: string, release: bigint, turn: bigint>>>"
+
+    def serve_many(state: Column, first: Column) -> Column:
+        """Serve ``AT_ONCE`` blocks into a list of their own, as each addition copies its list."""
+        turns = F.sequence(first, F.least(first + AT_ONCE - 1, F.col("total")))
+        start = F.struct(state["now"], state["waiting"], F.expr(f"cast(array() as {served_type})").alias("served"))
+        return F.aggregate(turns, start, serve, lambda end: F.struct(end["now"], end["waiting"], F.concat(state["lists"], F.array(end["served"])).alias("lists")))
+
+    one = F.lit(1).cast("long")
+    waiting = F.transform("sources", lambda s: _due(s, one - 1))
+    start = F.struct((one - 1).alias("now"), waiting.alias("waiting"), F.expr(f"cast(array() as array<{served_type}>)").alias("lists"))
+    served = F.aggregate(F.sequence(one, "total", F.lit(AT_ONCE).cast("long")), start, serve_many, lambda end: F.flatten(end["lists"]))
+    rows = queue.select(F.posexplode(served).alias("place", "served"))
+    return rows.select("served.block.source", "served.block.turn", "served.block.release", "served.block.deadline", "served.slot", F.col("place").cast("long"))
 
 
-def interleave(documents: DataFrame, weights: DataFrame, cycle: int = CYCLE, block: int = BLOCK) -> DataFrame:
-    """All documents with the number of their block in its source, its slot in the mixture, and their place in it (``_block``, ``_slot``, ``_place``).
+def interleave(documents: DataFrame, weights: DataFrame, slots: int = SLOTS, stretch: int = STRETCH) -> DataFrame:
+    """All documents with the number of their block in its source, its release, deadline and slot, and their own position in the mixture (``_block``, ``_release``, ``_deadline``, ``_slot``, ``_position``).
 
     ``weights`` has ``source`` and ``weight``; sources that it lacks get the
     least possible share.  A null source counts as the source ``''``.
-    Documents of a source are taken in an order that their ids fix.
+    Documents of a source are taken in an order that their ids fix.  Positions
+    ascend with the mixture and are distinct, but not gapless.
     """
     own = documents.columns
     rows = documents.withColumns({"_source": _source(documents), "_order": F.xxhash64("doc_id")})
     rows = rows.withColumn("_part", F.shiftrightunsigned("_order", 64 - PARTS.bit_length() + 1))
     parts = rows.groupBy("_source", "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("_source", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    parts = parts.select("_source", "_part", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
 
-    present = parts.select(F.col("_source").alias("source")).distinct()
-    plan = paths(shares(present.join(weights, "source", "left"), cycle))
-    parts = parts.join(plan.select(F.col("source").alias("_source"), F.col("path").alias("_path")), "_source")
+    counts = parts.groupBy(F.col("_source").alias("source")).agg(F.sum("_n").alias("documents"))
+    # A row for each source is all there is in this window.
+    size = F.ceil(F.sum("documents").over(Window.partitionBy()) / slots)
+    counts = counts.withColumn("size", size).withColumn("blocks", F.ceil(F.col("documents") / F.col("size")))
+    plan = schedule(shares(counts.join(weights, "source", "left").select("source", "weight")).join(counts, "source"))
+    plan = plan.select(F.col("source").alias("_source"), F.col("turn").alias("_block"), *[F.col(c).alias(f"_{c}") for c in ("release", "deadline", "slot", "place")])
 
     within = Window.partitionBy("_source", "_part").orderBy("_order", "doc_id")
     rows = rows.withColumn("_row", F.row_number().over(within))
+    parts = parts.join(counts.select(F.col("source").alias("_source"), F.col("size").alias("_size")), "_source")
     rows = rows.join(parts, ["_source", "_part"]).withColumn("_index", F.col("_before") + F.col("_row") - 1)
-    rows = rows.withColumn("_block", F.floor(F.col("_index") / block))
-    return rows.select(*[F.col(f"`{c}`") for c in own], "_block", slot_of("_block", "_path").alias("_slot"), (F.col("_index") % block).alias("_place"))
+    rows = rows.withColumn("_block", F.floor(F.col("_index") / F.col("_size"))).join(plan, ["_source", "_block"])
+    first = F.col("_place") - F.col("_place") % stretch
+    position = first * F.col("_size") + F.col("_index") % F.col("_size") * stretch + F.col("_place") % stretch
+    return rows.select(*[F.col(f"`{c}`") for c in own], "_block", "_release", "_deadline", "_slot", position.alias("_position"))
 
 
-def in_mixture_order(documents: DataFrame, weights: DataFrame, cycle: int = CYCLE, block: int = BLOCK, position: str | None = None) -> DataFrame:
+def in_mixture_order(documents: DataFrame, weights: DataFrame, position: str | None = None) -> DataFrame:
     """The documents, unchanged, in the order of the mixture: each file written from them holds a stretch of it.
 
     Readers may take files in any order.  The column ``position``, if named, is
     added and says where each document belongs.
     """
-    placed = interleave(documents, weights, cycle, block)
-    ordered = placed.repartitionByRange("_slot", "_place").sortWithinPartitions("_slot", "_place")
-    added = [(F.col("_slot") * block + F.col("_place")).alias(position)] if position else []
+    ordered = interleave(documents, weights).repartitionByRange("_position").sortWithinPartitions("_position")
+    added = [F.col("_position").alias(position)] if position else []
     return ordered.select(*[F.col(f"`{c}`") for c in documents.columns if c != position], *added)
