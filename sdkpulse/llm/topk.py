@@ -77,8 +77,11 @@ def search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         return pa.table({name: pa.array(np.concatenate([np.zeros(0, np.int64), *parts])) for name, parts in out.items()})
 
     def spread(side: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-        """Each vector in its own block, once for every block of the other side."""
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(own[1])).alias(own[0])
+        """Each vector in its own block, once for every block of the other side.
+
+        Both sides number blocks by the same type, as equal numbers of different types go to different tasks.
+        """
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(own[1])).cast("int").alias(own[0])
         return side.select(block, F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))).alias(other[0]), "vec_id", "weights")
 
     row, column = ("row", rows), ("column", columns)

@@ -37,3 +37,18 @@ def test_fewer_candidates_and_no_rows(spark):
     assert [tuple(r) for r in topk.search(vectors.where("vec_id = 1"), vectors, 5).collect()] == [(1, 1, 2, 256 * 76)]
     assert topk.search(vectors, vectors.where("false"), 5).count() == 0
     assert topk.search(vectors.where("false"), vectors, 5).count() == 0
+
+
+def test_blocks_of_both_sides_meet_in_any_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "CANDIDATES", 5)
+    monkeypatch.setattr(topk, "QUERIES", 5)
+    vectors = topk.integer_vectors(spark.createDataFrame([(i, [i / 256], "") for i in range(40)], SCHEMA))
+    # Small shuffles would otherwise be read by one task, where all blocks meet.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = topk.search(vectors, vectors, 1).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {tuple(r) for r in got} == {(i, 1, 39, 39 * i) for i in range(1, 39)} | {(0, 1, 1, 0), (39, 1, 38, 39 * 38)}
