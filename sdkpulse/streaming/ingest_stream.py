@@ -1,10 +1,11 @@
 """Continuous ingest of raw log files into the clean event log.
 
-Each micro-batch grades its lines, appends rejected ones to the quarantine,
-stages valid rows, and rebuilds the clean log of only the log dates the batch
-touched, from every row staged for those dates.  So the latest session end
-per (log date, app, token, session) is chosen across all files of a date,
-whichever batch they arrived in, and no row is dropped for lateness.
+Each micro-batch grades its lines, appends rejected ones to the quarantine and
+valid rows to the clean log.  Only session ends depend on other batches: those
+of the log dates that the batch touched are chosen again, from every session
+end staged for these dates.  So the latest one per (log date, app, token,
+session) is kept across all files of a date, whichever batch they arrived in,
+no row is dropped for lateness, and other rows are written once.
 
 Restarts are exact: the file source's checkpoint records which files each
 batch read, and every write of a batch is keyed by its batch id and replaces
@@ -18,20 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sdkpulse import schema as S
-from sdkpulse.operators.ingest import clean_event_rows, parse_log_lines, quarantine_lines, valid_events
-from sdkpulse.sources.clean_log import write_clean_log
+from sdkpulse.operators.cleaning import keep_latest_session_end, normalize_dimensions
+from sdkpulse.operators.ingest import parse_log_lines, quarantine_lines, valid_events
 from sdkpulse.streaming.sources import raw_log_stream
 
-STAGED = "_staged"
+STAGED_ENDS = "_session_ends"
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 STAGED_SCHEMA = T.StructType([*S.EVENTS_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 
-def _write_batch_partitioned(df: DataFrame, path: str, batch_id: int) -> None:
+#: Stands for the batch of session ends in the clean log, which come from all batches.
+ALL_BATCHES = -1
+
+
+def _write_batches(df: DataFrame, path: str) -> None:
+    """Write rows by log date and batch, replacing what these batches wrote before."""
     (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_date", "batch_id")
         .parquet(path)
@@ -47,21 +52,20 @@ def on_days(days: list) -> Column:
 def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, store: str) -> list:
     """Process one batch of raw lines; returns the log dates it touched."""
     parsed = parse_log_lines(lines).persist()
+    batch = F.lit(batch_id).alias("batch_id")
     try:
-        _write_batch_partitioned(quarantine_lines(parsed), f"{store}/{QUARANTINE}", batch_id)
-        valid = valid_events(parsed)
-        _write_batch_partitioned(valid, f"{store}/{STAGED}", batch_id)
+        _write_batches(quarantine_lines(parsed).select("*", batch), f"{store}/{QUARANTINE}")
+        valid = normalize_dimensions(valid_events(parsed))
+        is_end = F.col("cmd") == S.ENDSESS
+        _write_batches(valid.filter(is_end).select("*", batch), f"{store}/{STAGED_ENDS}")
         touched = [r[0] for r in valid.select("log_date").distinct().collect()]
+        if touched:
+            ends = spark.read.schema(STAGED_SCHEMA).parquet(f"{store}/{STAGED_ENDS}").filter(on_days(touched))
+            latest = keep_latest_session_end(ends.select(*S.EVENT_COLUMNS)).withColumn("batch_id", F.lit(ALL_BATCHES))
+            rows = valid.filter(~is_end).select("*", batch).unionByName(latest)
+            _write_batches(rows.hint("rebalance", "log_date", "batch_id"), f"{store}/{CLEAN}")
     finally:
         parsed.unpersist()
-    if touched:
-        staged = (
-            spark.read.schema(STAGED_SCHEMA)
-            .parquet(f"{store}/{STAGED}")
-            .filter(on_days(touched))
-            .select(*S.EVENT_COLUMNS)
-        )
-        write_clean_log(clean_event_rows(staged), f"{store}/{CLEAN}")
     return touched
 
 

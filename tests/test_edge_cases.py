@@ -171,6 +171,24 @@ def test_stream_keeps_lines_of_files_without_a_date(spark, sf0001, scratch):
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_stream_rewrites_only_session_ends_of_a_day_it_touches_again(spark, scratch):
+    from pathlib import Path
+
+    from sdkpulse.streaming.ingest_stream import ingest_batch, read_ingested
+
+    # Made up for the test: the second file has a later end of the same session.
+    first = raw_lines(spark, {day_file("2024-04-01", "c1"): [
+        line("PAGEVIEW", "app1", "s", "20240401010000", "t"), line("ENDSESS", "app1", "s", "20240401020000", "t")]})
+    second = raw_lines(spark, {day_file("2024-04-01", "c2"): [
+        line("PAGEVIEW", "app1", "s", "20240401023000", "t"), line("ENDSESS", "app1", "s", "20240401030000", "t")]})
+    ingest_batch(spark, first, 0, scratch)
+    before = {p for p in Path(scratch, "clean").rglob("part-*") if "PAGEVIEW" in str(spark.read.parquet(str(p)).collect())}
+    ingest_batch(spark, second, 1, scratch)
+    assert before and all(p.exists() for p in before)
+    expected = ingest.ingest_log_lines(first.unionByName(second))
+    assert sorted(map(str, read_ingested(spark, scratch).collect())) == sorted(map(str, expected.collect()))
+
+
 @pytest.mark.parametrize("name", ["user_sessions", "component_user_sessions", "country_distribution"])
 def test_estimates_stay_close_to_exact_counts(spark, sf0001, name):
     from sdkpulse.jobs import reports
