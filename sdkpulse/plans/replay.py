@@ -18,8 +18,10 @@ each day up to ``j``:
   least event from the expiry day on (the row and the events it had absorbed
   are dropped together).
 
-So a span costs one shuffle of the registry and one write of its fourteen daily
-versions, instead of fourteen of each; the written bytes are the same.
+So a span costs one shuffle and one write of the registry instead of fourteen of
+each.  Few rows change within a span, so each is stored once with the days on
+which it was in the registry (``since`` up to, but not including, ``until``),
+and a day's registry is the rows of its span that were in it on that day.
 """
 
 from __future__ import annotations
@@ -36,19 +38,23 @@ from sdkpulse.sources import storage
 from sdkpulse.sources.clean_log import read_clean_log, write_clean_log
 
 DAYS_PER_JOB = 14
-#: Marks the folder of a day's registry once it is complete.
-COMPLETE = "_PUBLISHED"
+#: Has a folder for each day whose registry is complete.
+PUBLISHED = "_published"
+#: Has the rows of each span, by its first day.
+SPANS = "spans"
 
 
 def replayed_days(spark: SparkSession, root: str) -> list[dt.date]:
     """The days whose registry a replay has completed under ``root``."""
-    folders = [name for name in storage.list_dirs(spark, root) if name.startswith("as_of=")]
-    return sorted(dt.date.fromisoformat(name[6:]) for name in folders if storage.exists(spark, f"{root}/{name}/{COMPLETE}"))
+    return [dt.date.fromisoformat(name) for name in storage.list_dirs(spark, f"{root}/{PUBLISHED}")]
 
 
 def read_replayed(spark: SparkSession, root: str, day: dt.date, component: bool = False) -> DataFrame:
     """The registry of one replayed day."""
-    return spark.read.schema(S.registry_schema(component)).parquet(f"{root}/as_of={day.isoformat()}")
+    span = max(name for name in storage.list_dirs(spark, f"{root}/{SPANS}") if name <= day.isoformat())
+    schema = S.registry_schema(component).add("since", "date").add("until", "date")
+    rows = spark.read.schema(schema).parquet(f"{root}/{SPANS}/{span}")
+    return rows.filter((F.col("since") <= F.lit(day)) & (F.col("until") > F.lit(day))).drop("since", "until")
 
 
 def _row(cols: tuple[str, ...]) -> Column:
@@ -62,7 +68,7 @@ def _least(a: Column, b: Column) -> Column:
 def replay_days(
     start: DataFrame, events: DataFrame, days: list[dt.date], keep_months: int, component: bool,
 ) -> DataFrame:
-    """Registry rows of every day in ``days`` (consecutive), with an ``as_of`` column.
+    """Registry rows of the consecutive ``days``, each with the days ``since`` and ``until`` which it was in the registry.
 
     ``start`` is the registry before the first day; ``events`` the clean events
     of those days.  Requires that rows first seen on these days cannot expire
@@ -113,9 +119,14 @@ def replay_days(
             .when(replaced, so_far)
             .otherwise(least_events(x, F.lit(j)))
         )
-        states.append(F.struct(F.lit(d).alias("as_of"), state.alias("row")))
-    out = grouped.select(*keys, F.inline(F.array(*states))).filter(F.col("row").isNotNull())
-    return out.select(*keys, *[F.col("row")[c].alias(c) for c in S.REGISTRY_VALUES], "as_of")
+        states.append(F.struct(F.lit(d).alias("since"), state.alias("row")))
+    by_day = grouped.select(*keys, F.array(*states).alias("states"))
+    changes = by_day.select(*keys, F.filter(
+        "states", lambda s, i: (i == 0) | ~s["row"].eqNullSafe(F.get(F.col("states"), i - 1)["row"])).alias("changes"))
+    end = F.lit(days[-1] + dt.timedelta(days=1))
+    spells = changes.select(*keys, F.inline(F.transform("changes", lambda s, i: F.struct(
+        s["since"].alias("since"), F.coalesce(F.get(F.col("changes"), i + 1)["since"], end).alias("until"), s["row"].alias("row")))))
+    return spells.filter(F.col("row").isNotNull()).select(*keys, *[F.col("row")[c].alias(c) for c in S.REGISTRY_VALUES], "since", "until")
 
 
 def replay_registry(
@@ -130,7 +141,7 @@ def replay_registry(
 ) -> DataFrame:
     """The registry after replaying the days ``first_day..last_day`` in order.
 
-    ``root`` holds a folder with each day's registry, marked once complete, and, under ``_clean``, the events of the
+    ``root`` holds the registry of each day, marked once complete, and, under ``_clean``, the events of the
     days still to replay, written once partitioned by day so that each job
     reads only its days.  If versions already exist under ``root`` the replay
     resumes after the newest one.
@@ -151,11 +162,10 @@ def replay_registry(
     while day <= last_day:
         days = [day + dt.timedelta(days=i) for i in range(DAYS_PER_JOB) if day + dt.timedelta(days=i) <= last_day]
         todays = read_clean_log(spark, clean_path, days[0], days[-1] + dt.timedelta(days=1))
-        versions = replay_days(state.select(*S.registry_columns(component)), todays, days, keep_months, component)
-        (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("as_of").parquet(root))
+        rows = replay_days(state.select(*S.registry_columns(component)), todays, days, keep_months, component)
+        rows.write.mode("overwrite").parquet(f"{root}/{SPANS}/{day.isoformat()}")
         for d in days:
-            storage.write_marker(spark, f"{root}/as_of={d.isoformat()}/{COMPLETE}")
+            storage.write_marker(spark, f"{root}/{PUBLISHED}/{d.isoformat()}/_DONE")
         state = read_replayed(spark, root, days[-1], component)
         day = days[-1] + dt.timedelta(days=1)
     return state
