@@ -195,12 +195,14 @@ def usage_breakdown(events: DataFrame, grain: str = "month") -> DataFrame:
 
     Dimensions that are not chosen are null; normalised events have a value for
     each.  The events are read once, and reduced to the distinct sessions under
-    each combination before these are spread over the choices.
+    each combination.  These are brought together by user before they are spread
+    over the choices, so each user is counted in place and only counts move on.
     """
     keys = ["period_start", "appkey"]
-    seen = with_period(events, grain).select(*keys, *S.DIMENSIONS, "token", "session").distinct()
+    seen = with_period(events, grain).select(*keys, *S.DIMENSIONS, "token", "session").distinct().repartition(*keys, "token")
     chosen = [c for n in range(3) for c in combinations(S.DIMENSIONS, n)]
-    pairs = seen.groupingSets([[*keys, *c, "token", "session"] for c in chosen], *keys, *S.DIMENSIONS, "token", "session").agg(F.count(F.lit(1)).alias("n"))
+    choices = F.array(*[F.struct(*[(F.col(d) if d in c else F.lit(None).cast("string")).alias(d) for d in S.DIMENSIONS]) for c in chosen])
+    pairs = seen.select(*keys, "token", "session", F.inline(choices)).distinct()
     per_user = pairs.groupBy(*keys, *S.DIMENSIONS, "token").agg(F.count(F.lit(1)).alias("sessions"))
     return per_user.groupBy(*keys, *S.DIMENSIONS).agg(F.count(F.lit(1)).alias("users"), F.sum("sessions").alias("sessions"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -54,8 +55,6 @@ def test_distinct_counts_spread_a_hot_user_before_counting(spark, sf0001):
 
     plan = _plan(reports.user_sessions(spark, sf0001, "week"))
     # Pairs are hashed on every key column, so one user's sessions spread over all tasks...
-    import re
-
     keys = [m.group(1) for m in re.finditer(r"hashpartitioning\(([^)]*)\)", plan)]
     assert any(all(f"{c}#" in k for c in ("period_start", "appkey", "token", "session")) for k in keys)
     # ...and each later step aggregates map-side before its shuffle.
@@ -70,3 +69,10 @@ def test_registry_merge_takes_a_partial_arg_min_before_shuffling(spark, sf0001):
     exchange = plan.index("Exchange hashpartitioning(appkey")
     # The tree prints top-down: the partial aggregate sits below (after) the exchange.
     assert exchange < partial
+
+
+def test_breakdown_moves_only_counts_after_spreading_over_the_choices(spark, sf0001):
+    from sdkpulse.jobs import reports
+
+    above = re.split("Generate|Expand", _plan(reports.usage_breakdown(spark, sf0001)), maxsplit=1)[0]
+    assert above.count("Exchange") == 1
