@@ -104,7 +104,7 @@ def tabbed(rows: DataFrame) -> Column:
 
 
 def write_report_text(spark: SparkSession, lines: DataFrame, root: str, expected: Iterable[str] = ()) -> list[str]:
-    """Write ``path, value`` lines as one text file for each path under ``root``.
+    """Write lines, each after the path or folder it belongs to, as one text file for each path under ``root``.
 
     All lines are written aside first, by one job; only then does each file move
     to its place, in one step.  So a file holds the old report or the new one,
@@ -112,7 +112,7 @@ def write_report_text(spark: SparkSession, lines: DataFrame, root: str, expected
     empty.  Returns the paths written.
     """
     staged = storage.job_folder(spark, "report-text")
-    lines.select("path", "value").repartition(spark.sparkContext.defaultParallelism, "path").write.partitionBy("path").option("lineSep", "\n").text(staged)
+    lines.toDF("path", "value").repartition(spark.sparkContext.defaultParallelism, "path").write.partitionBy("path").option("lineSep", "\n").text(staged)
     found = {unquote(folder.removeprefix("path=")): file for folder, file in storage.written_files(spark, staged).items()}
     storage.put_files(spark, {file: f"{root}/{path}" for path, file in found.items()})
     emptied = sorted(set(expected) - set(found))
