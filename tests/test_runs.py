@@ -55,3 +55,11 @@ def test_catching_up_goes_on_after_the_last_finished_day(spark, sf0001, scratch)
     first = _rows(batches.catch_up_run(spark, sf0001, f"{scratch}/store"))
     assert len({r[0] for r in first}) > 1
     assert _rows(batches.catch_up_run(spark, sf0001, f"{scratch}/store")) == first
+
+
+def test_past_periods_share_one_merge_of_each_registry(spark, sf0001, monkeypatch):
+    merges, merge = [], batches.merge_registry
+    monkeypatch.setattr(batches, "merge_registry", lambda *args: merges.append(args) or merge(*args))
+    batches.target_reports(spark, sf0001)
+    # For each registry: the users of the log, those as of yesterday, and today's.
+    assert len(merges) == 2 * 3
