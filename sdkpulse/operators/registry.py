@@ -146,6 +146,30 @@ def merge_into_stored(stored: DataFrame, events: DataFrame, component: bool = Fa
     return merged.unionByName(unkeyed)
 
 
+def update_stored(stored: DataFrame, events: DataFrame, buckets: int, component: bool = False) -> list[DataFrame]:
+    """:func:`merge_into_stored` in two parts without common users: those that ``stored`` has, and the others.
+
+    The first part stays in the ``buckets`` of ``stored``, so that it can be
+    written to as many again without being shuffled.
+    """
+    keys = S.registry_keys(component)
+    keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    row = F.struct(*[F.col(c) for c in FIRST_ROW_ORDER])
+
+    def typed(rows: DataFrame, first: Column) -> DataFrame:
+        return rows.select(*keys, first.alias("_first")).select(*keys, *[F.col("_first")[c].alias(c) for c in S.REGISTRY_VALUES])
+
+    new = first_seen_rows(events, component).where(keyed).groupBy(*keys).agg(F.min(row).alias("_new"))
+    # Dealt like the buckets, and merged in order: otherwise Spark would rather shuffle or read across the buckets.
+    new = new.repartition(buckets, *keys).hint("merge")
+    old = stored.where(keyed)
+    known = typed(old.select(*keys, row.alias("_old")).join(new, list(keys), "left"), F.least("_old", "_new"))
+    # Not an anti join: Spark would do that before dealing the users out, and shuffle the stored ones for it.
+    held = new.join(old.select(*keys, F.lit(True).alias("_held")), list(keys), "left")
+    added = typed(held.where(F.col("_held").isNull()), F.col("_new"))
+    return [known, added.unionByName(merge_registry(stored.where(~keyed), events.where(~keyed), component))]
+
+
 def registry_lines(registry: DataFrame, component: bool = False) -> DataFrame:
     """The stored tab-separated layout of each registry row, as ``value``.
 

@@ -34,12 +34,12 @@ from sdkpulse.operators.ingest import (
     quarantine_lines,
     valid_events,
 )
-from sdkpulse.operators.registry import expire_registry, merge_into_stored, merge_registry
+from sdkpulse.operators.registry import expire_registry, merge_registry, update_stored
 from sdkpulse.operators.sessions import session_rows
 from sdkpulse.plans.concurrent import run_together
 from sdkpulse.plans.publish import period_reports, publish, read_lines
 from sdkpulse.sources.clean_log import read_clean_log, write_clean_day
-from sdkpulse.sources.registry_store import publish_registry, published_versions, read_registry
+from sdkpulse.sources.registry_store import publish_registry, published_versions, read_registry, registry_buckets
 from sdkpulse.sources.reports import REPORT_FILES, output_lines, write_period
 from sdkpulse.sources.session_table import read_sessions
 
@@ -123,7 +123,7 @@ def run_daily(
         root = registry_root(store, component)
         if previous in published_versions(spark, root):
             kept = read_registry(spark, root, previous, component, since=expiry_cutoff(day, months))
-            merged = merge_into_stored(kept, todays, component)
+            merged = update_stored(kept, todays, registry_buckets(spark, root), component)
         else:
             merged = merge_registry(expire_registry(stored, day, months), history.unionByName(todays), component)
         publish_registry(spark, merged, root, day, component)

@@ -39,7 +39,8 @@ BUCKETS = "8"
 PARTITIONS = ("as_of", "run", "first_year")
 
 
-def _buckets(spark: SparkSession, root: str) -> int:
+def registry_buckets(spark: SparkSession, root: str) -> int:
+    """The number of buckets of the registry under ``root``, chosen when it is new."""
     known = storage.list_dirs(spark, f"{root}/{LAYOUT}")
     if not known:
         known = [spark.conf.get(BUCKETS_SETTING, BUCKETS)]
@@ -56,7 +57,7 @@ def _table(spark: SparkSession, root: str, component: bool) -> str:
         spark.sql(
             f"CREATE TABLE {name} ({columns}, as_of DATE, run STRING, first_year DATE) USING parquet "
             f"PARTITIONED BY ({', '.join(PARTITIONS)}) CLUSTERED BY ({', '.join(S.registry_keys(component))}) "
-            f"SORTED BY (first_date) INTO {_buckets(spark, root)} BUCKETS LOCATION '{place}'")
+            f"SORTED BY (first_date) INTO {registry_buckets(spark, root)} BUCKETS LOCATION '{place}'")
         spark.catalog.recoverPartitions(name)
     return name
 
@@ -66,9 +67,9 @@ def published_versions(spark: SparkSession, root: str) -> list[dt.date]:
 
 
 def publish_registry(
-    spark: SparkSession, registry: DataFrame, root: str, as_of: dt.date | str, component: bool = False,
+    spark: SparkSession, registry: DataFrame | list[DataFrame], root: str, as_of: dt.date | str, component: bool = False,
 ) -> DataFrame:
-    """Write ``registry`` as the version dated ``as_of`` and return it read back.
+    """Write ``registry``, which may be in parts, as the version dated ``as_of`` and return it read back.
 
     Reading the written version back cuts the lineage, so a chain of daily
     merges never grows one plan per day.
@@ -77,10 +78,11 @@ def publish_registry(
     name = _table(spark, root, component)
     run = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     keys = S.registry_keys(component)
-    rows = registry.withColumns({"as_of": F.lit(as_of), "run": F.lit(run), "first_year": F.trunc("first_date", "year")})
-    # A task for each bucket, or every task would write a file for each of them.
-    rows = rows.repartition(_buckets(spark, root), *keys).select(*S.registry_columns(component), *PARTITIONS)
-    rows.write.insertInto(name)
+    for part in registry if isinstance(registry, list) else [registry]:
+        rows = part.withColumns({"as_of": F.lit(as_of), "run": F.lit(run), "first_year": F.trunc("first_date", "year")})
+        # A task for each bucket, or every task would write a file for each of them.
+        rows = rows.repartition(registry_buckets(spark, root), *keys).select(*S.registry_columns(component), *PARTITIONS)
+        rows.write.insertInto(name)
     storage.write_marker(spark, f"{root}/{PUBLISHED}/{as_of.isoformat()}/{run}/_DONE")
     return read_registry(spark, root, as_of, component)
 

@@ -168,6 +168,39 @@ def test_daily_merge_shuffles_only_the_day(spark, scratch):
         assert "Exchange" not in left and "Bucketed: true" in side
 
 
+def test_a_day_is_written_to_the_registry_without_shuffling_it(spark, scratch):
+    import sdkpulse.schema as S
+    from sdkpulse.operators.registry import merge_registry, update_stored
+
+    def seen(numbers, day, component="k"):
+        # Made-up events, some of them without a component or a user.
+        return [dict.fromkeys(S.EVENT_COLUMNS, "x") | {
+            "cmd": "EVENT", "appkey": f"a{i % 3}", "componentkey": component, "token": f"t{i}" if i % 10 else None,
+            "utc_ts": dt.datetime(2024, 1, day, 1), "local_ts": dt.datetime(2024, 1, day, 1), "log_date": dt.date(2024, 1, day)} for i in numbers]
+
+    old = spark.createDataFrame(seen(range(40), 5) + seen(range(5), 5, None), S.EVENTS_SCHEMA)
+    new = spark.createDataFrame(seen(range(20, 30), 3) + seen(range(30, 60), 9) + seen(range(9), 4, None), S.EVENTS_SCHEMA)
+    spark.conf.set("spark.sql.shuffle.partitions", "11")  # not the number of buckets
+    try:
+        for component in (False, True):
+            root = f"{scratch}/{component}"
+            stored = publish_registry(spark, merge_registry(None, old, component), root, "2024-01-05", component)
+            parts = update_stored(stored, new, 8, component)
+            for part in parts:
+                plan = part.repartition(8, *S.registry_keys(component))._jdf.queryExecution().executedPlan().toString()
+                assert "Bucketed: true" in plan and "Bucketed: false" not in plan
+            assert "Exchange" not in plan_above_join(parts[0].repartition(8, *S.registry_keys(component)))
+            merged = publish_registry(spark, parts, root, "2024-01-09", component)
+            want = merge_registry(stored, new, component)
+            assert sorted(map(str, merged.collect())) == sorted(map(str, want.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def plan_above_join(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("SortMergeJoin")[0]
+
+
 def test_exported_clean_lines_grade_clean(spark, sf0001):
     ev = clean_archive(spark, sf0001)
     lines = clean_log_lines(ev).select(
