@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from sdkpulse.jobs.common import clean_archive, merged_registry
 from sdkpulse.operators import ingest
 from sdkpulse.operators.registry import import_registry, registry_fields_from_lines, registry_lines
+from sdkpulse.sources import storage
 from sdkpulse.sources.clean_log import clean_log_lines, read_clean_log, write_clean_log
 from sdkpulse.sources.raw_logs import read_raw_logs
 from sdkpulse.sources.registry_store import publish_registry, read_registry, read_registry_tsv
@@ -81,6 +83,20 @@ def _untrimmed_dims_equal(df):
     return df.filter(cond)
 
 
+def test_files_move_to_new_places_faster_than_they_replace_others(spark, scratch):
+    def put(wave: str, files: int = 200) -> float:
+        spark.range(files).select(F.col("id").cast("string").alias("value"), F.col("id").alias("n")).repartition(4).write.partitionBy("n").text(f"{scratch}/{wave}")
+        moves = {file: f"{scratch}/landing/{name}.txt" for name, file in storage.written_files(spark, f"{scratch}/{wave}").items()}
+        start = time.perf_counter()
+        storage.put_files(spark, moves)
+        return time.perf_counter() - start
+
+    put("warm-up", 20)
+    new, replaced = put("new"), put("again")
+    assert spark.read.text(f"{scratch}/landing").distinct().count() == 200
+    assert new < 0.6 * replaced
+
+
 def test_registry_export_imports_back(spark, sf0001, scratch):
     # Import trims stored fields, so only values without surrounding blanks come back unchanged.
     reg = _untrimmed_dims_equal(merged_registry(spark, sf0001))
