@@ -76,3 +76,55 @@ def test_breakdown_moves_only_counts_after_spreading_over_the_choices(spark, sf0
 
     above = re.split("Generate|Expand", _plan(reports.usage_breakdown(spark, sf0001)), maxsplit=1)[0]
     assert above.count("Exchange") == 1
+
+
+def test_reports_of_dealt_activity_move_only_counts(spark):
+    from sdkpulse import schema as S
+    from sdkpulse.operators.sessions import session_rows
+    from sdkpulse.plans.publish import activity_reports, dealt_activity, keep_rows, period_reports
+
+    def event(i: int) -> tuple:
+        """Events made up for the test: users, apps and session ids repeat within days and over them."""
+        row = {
+            "log_date": dt.date(2024, 1, 30) + dt.timedelta(days=i % 5), "appkey": f"app{i % 3}", "token": f"u{i % 7}", "session": f"s{i % 11}",
+            "cmd": (S.EVENT, S.PAGEVIEW, S.STARTSESS)[i % 13 % 3], "componentkey": f"c{i % 2}" if i % 13 % 3 == 0 else None,
+            "utc_ts": dt.datetime(2024, 1, 30, i % 24, i % 60), "local_ts": dt.datetime(2024, 1, 30, (i * 5) % 24, i % 60),
+        }
+        return tuple(row.get(f.name, f"{f.name}{i % 4}") for f in S.EVENTS_SCHEMA)
+
+    events = spark.createDataFrame([event(i) for i in range(600)], S.EVENTS_SCHEMA)
+    app_registry, component_registry = (spark.createDataFrame([], S.registry_schema(component)) for component in (False, True))
+    [dealt] = keep_rows(spark, events.repartition("appkey", "token"))
+    [sessions] = keep_rows(spark, session_rows(dealt))
+    activity = dealt_activity(spark, sessions, dealt)
+    try:
+        for grain in S.GRAINS:
+            plain = period_reports(session_rows(events), events, app_registry, component_registry, grain)
+            for name, report in activity_reports(activity, app_registry, component_registry, grain).items():
+                assert sorted(map(str, report.collect())) == sorted(map(str, plain[name].collect())), (grain, name)
+                own_plan = _plan(report).split("InMemoryRelation")[0]
+                assert not re.search(r"Exchange hashpartitioning\([^)]*(token|session)#", own_plan), (grain, name)
+    finally:
+        for rows in {dealt, sessions, *activity}:
+            rows.unpersist()
+
+
+def test_raw_lines_are_parsed_once_for_the_clean_log(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from sdkpulse import schema as S
+    from sdkpulse.jobs.batches import _store_events
+    from tests.helpers import day_file, raw_lines
+
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(value: str) -> str:
+        read.add(1)
+        return value
+
+    # Lines made up for the test.
+    fields = "||shop||s1||20240305005950||20240305095950||u1||kr||KO||m1||4.1||720x1280||1.0"
+    lines = raw_lines(spark, {day_file("2024-03-05"): [f"{cmd}{fields}" for cmd in (S.STARTSESS, S.ENDSESS, S.ENDSESS)]})
+    _store_events(spark, spark.createDataFrame([], S.EVENTS_SCHEMA), lines.withColumn("value", F.udf(seen)("value")), scratch)
+    assert sorted(r["cmd"] for r in read_clean_log(spark, f"{scratch}/clean").collect()) == [S.ENDSESS, S.STARTSESS]
+    assert read.value == 3
