@@ -27,7 +27,7 @@ def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paragraph_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each paragraph that has a copy or near copy, with its component, and whether it is removed."""
+    """Each long passage with a copy and paragraph with a near copy, with its component, and whether it is removed."""
     return paragraphs.repeated_paragraphs(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 

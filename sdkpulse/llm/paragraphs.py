@@ -1,6 +1,15 @@
-"""Repeated and nearly repeated paragraphs, by MinHash bands and exact Jaccard similarity.
+"""Repeated passages and nearly repeated paragraphs, by MinHash and exact comparison.
 
-A paragraph is a line of text with at least ``SHINGLE`` words.  Each one has a
+Only what runs to ``LONG`` words counts; shorter lines, such as headings and
+standard phrases, repeat in texts that have nothing else in common.
+
+Passages are copied into the middle of paragraphs or across several, so they are
+looked for wherever they begin: each run of ``LONG`` words has a MinHash, the
+least of those of its first shingles, and where that stands a passage of
+``PASSAGE`` words begins.  A run that is repeated elsewhere gives the same
+passage there, whatever surrounds it.
+
+A paragraph is a line of text with at least ``LONG`` words.  Each one has a
 hash for every band of ``ROWS`` MinHash values; with ``BANDS`` bands, 99.9 % of
 the pairs at similarity 0.8 share a band.  Paragraphs that share one are
 compared exactly, but not all with all: in each band a few *pivots* meet the
@@ -13,13 +22,12 @@ Before two paragraphs meet, their sketches do: the parity, in each of 512 bins,
 of how many shingles fall there.  Sketches differ in no more bins than the sets
 differ in shingles, so a pair whose sketches are too far apart is not similar.
 
-The first paragraph of a component in the corpus stays.
+The first passage or paragraph of a component in the corpus stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +38,23 @@ from sdkpulse.llm.components import connected_components
 from sdkpulse.llm.tables import keep
 
 SHINGLE = 5
+LONG = 50
+PASSAGE = 35
+#: Words of a run at which its passage may begin; a power of two.
+BEGINNINGS = LONG - PASSAGE + 1
 SIMILAR = 0.8
 BANDS, ROWS = 10, 3
 PIVOTS = 8
 #: By how much pivots grow more numerous each time.
 MORE_PIVOTS = 16
 SKETCH_BITS = 512
-#: Paragraphs hashed together.
-AT_ONCE = 1000
+#: Texts hashed together.
+AT_ONCE = 200
 
 _RNG = np.random.default_rng(99)
 _FACTORS = _RNG.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RNG.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
+_PLACES = _RNG.integers(1, 2**63, PASSAGE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
@@ -60,53 +73,91 @@ def _shingles(paragraph: bytes) -> np.ndarray:
     return np.unique(_shingle_hashes(_word_hashes(paragraph.split(b" "))))
 
 
-def _band_hashes(found: list[list[bytes]]) -> np.ndarray:
-    """A row of ``BANDS`` hashes for each paragraph, given as its words."""
-    lengths = np.array([len(words) for words in found])
+def _band_hashes(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A row of ``BANDS`` hashes for each paragraph, given the hashes of all their words and how many each has."""
+    if not len(lengths):
+        return np.zeros((0, BANDS), np.uint64)
     ends = lengths.cumsum()
-    shingles = _shingle_hashes(_word_hashes([word for words in found for word in words]))
+    shingles = _shingle_hashes(words)
     # Shingles that start in a paragraph's last words would run on into the next one.
     inside = np.ones(ends[-1], bool)
     for i in range(1, SHINGLE):
         inside[ends - i] = False
     shingles = shingles[inside[: len(shingles)]]
     starts = (lengths - SHINGLE + 1).cumsum() - (lengths - SHINGLE + 1)
-    out = np.zeros((len(found), BANDS), np.uint64)
+    out = np.zeros((len(lengths), BANDS), np.uint64)
     for i in range(BANDS * ROWS):
         values = shingles * _FACTORS[i] + _OFFSETS[i]
         out[:, i // ROWS] += np.minimum.reduceat(values ^ (values >> np.uint64(32)), starts) * _FACTORS[i % ROWS]
     return out ^ (np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _lines(batch: pa.RecordBatch) -> Iterator[tuple[int | None, int, list[bytes]]]:
-    """``(doc_id, place, words)`` of each paragraph, in lower case."""
-    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-        for place, line in enumerate((text.as_py() or "").lower().encode().split(b"\n")):
-            words = line.split()
-            if len(words) >= SHINGLE:
-                yield doc_id, place, words
+def _passages(words: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where passages begin, and a hash of each, from the hashes of all words and the text that each word is in."""
+    runs = len(words) - LONG + 1
+    if runs < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    # The low bits tell where a hash stands, so the first of equal ones is the least.
+    low = np.uint64((1 << len(words).bit_length()) - 1)
+    size = runs + BEGINNINGS - 1
+    least = _shingle_hashes(words)[:size] & ~low | np.arange(size, dtype=np.uint64)
+    step = 1
+    while step < BEGINNINGS:
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+    begins = np.zeros(size, bool)
+    begins[(least[texts[:runs] == texts[LONG - 1 :]] & low).astype(np.int64)] = True
+    starts = np.flatnonzero(begins)
+    values = (np.lib.stride_tricks.sliding_window_view(words, PASSAGE)[starts] * _PLACES).sum(axis=1, dtype=np.uint64)
+    return starts, values ^ (values >> np.uint64(32))
+
+
+def _pieces(doc_ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
+    """The rows of :func:`paragraphs` for some texts."""
+    lines = [[line.split() for line in (text or "").lower().encode().split(b"\n")] for text in texts]
+    in_text = np.array([sum(map(len, found)) for found in lines])
+    lines = [words for found in lines for words in found]
+    lengths = np.array([len(words) for words in lines])
+    hashes = _word_hashes([word for words in lines for word in words])
+    text_of = np.repeat(np.arange(len(in_text)), in_text)
+
+    long = lengths >= LONG
+    whole = [b" ".join(words) for words in lines if len(words) >= LONG]
+    bands = _band_hashes(hashes[np.repeat(long, lengths)], lengths[long])
+    starts, ids = _passages(hashes, text_of)
+    ids = np.concatenate([np.array([xxhash.xxh64_intdigest(t) for t in whole], np.uint64), ids])
+    sizes = np.concatenate([lengths[long], np.full(len(starts), PASSAGE)])
+    starts = np.concatenate([(lengths.cumsum() - lengths)[long], starts])
+    owner = text_of[starts]
+    none = len(starts) - len(whole)
+    ends = np.arange(0, len(whole) * BANDS + 1, BANDS, dtype=np.int32)
+    bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel().view(np.int64)))
+    columns = {
+        "doc_id": doc_ids.take(pa.array(owner)),
+        "start": pa.array((starts - (in_text.cumsum() - in_text)[owner]).astype(np.int32)),
+        "n_words": pa.array(sizes.astype(np.int32)),
+        "id": pa.array(ids.view(np.int64)),
+        "words": pa.array(whole + [None] * none, pa.binary()),
+        "bands": pa.concat_arrays([bands, pa.nulls(none, bands.type)]),
+    }
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def paragraphs(documents: DataFrame) -> DataFrame:
-    """``(doc_id, place, id, words, bands)``: each paragraph, lower case with single spaces, and its band hashes.
+    """``(doc_id, start, n_words, id, words, bands)``: each paragraph, lower case with single spaces, and its band hashes.
 
-    Equal paragraphs share an ``id``.
+    Passages are rows too, without ``words`` and ``bands``.  ``start`` counts the
+    words before it in its text.  Equal ones share an ``id``.
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = _lines(batch)
-            while some := list(islice(lines, AT_ONCE)):
-                doc_ids, places, words = zip(*some)
-                texts = [b" ".join(w) for w in words]
-                ids = np.array([xxhash.xxh64_intdigest(t) for t in texts], np.uint64).view(np.int64)
-                ends = pa.array(np.arange(0, len(some) * BANDS + 1, BANDS, dtype=np.int32))
-                bands = pa.ListArray.from_arrays(ends, pa.array(_band_hashes(list(words)).ravel().view(np.int64)))
-                columns = [pa.array(doc_ids, pa.int64()), pa.array(places, pa.int32()), pa.array(ids), pa.array(texts, pa.binary()), bands]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "id", "words", "bands"])
+            for i in range(0, batch.num_rows, AT_ONCE):
+                some = batch.slice(i, AT_ONCE)
+                yield _pieces(some.column("doc_id"), some.column("text").to_pylist())
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(found, "doc_id long, place int, id long, words binary, bands array<long>")
+    return rows.mapInArrow(found, "doc_id long, start int, n_words int, id long, words binary, bands array<long>")
 
 
 def _sets(rows: DataFrame) -> DataFrame:
@@ -179,17 +230,21 @@ def similar_components(rows: DataFrame, least: float = SIMILAR) -> DataFrame:
 
 
 def repeated_paragraphs(documents: DataFrame, least: float = SIMILAR) -> DataFrame:
-    """``(doc_id, place, component, removed)`` for each paragraph that has a copy or near copy anywhere.
-
-    ``place`` is the line's number in its text, from 0; ``component`` is the
-    same for all that links lead to.  All but the first, by ``doc_id`` and
-    place, are ``removed``.  Paragraphs under five words and null texts take no
-    part; rows that repeat a document are copies of it.
+    """``(doc_id, start, n_words, component, removed)`` for each passage with a copy and paragraph with a near copy anywhere.
+
+    ``start`` is the number of its first word in its text, from 0; passages may
+    overlap.  ``component`` is the same for all that links lead to.  All but the
+    first, by ``doc_id`` and ``start``, are ``removed``.  Every run of ``LONG``
+    words that is repeated word for word holds such a passage.  Shorter
+    paragraphs and null texts take no part; rows that repeat a document are
+    copies of it.
     """
     rows = keep(paragraphs(documents), "paragraphs")
-    components = similar_components(rows, least).withColumnRenamed("node", "id")
-    places = rows.select("doc_id", "place", "id").join(components, "id", "left")
-    places = keep(places.select("doc_id", "place", F.coalesce("component", "id").alias("component")), "paragraph-places")
-    groups = places.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
+    whole = rows.where("bands is not null")
+    components = similar_components(whole, least).withColumnRenamed("node", "id")
+    place = ["doc_id", "start", "n_words"]
+    places = whole.select(*place, "id").join(components, "id", "left").select(*place, F.coalesce("component", "id").alias("component"))
+    places = keep(places.unionByName(rows.where("bands is null").select(*place, F.col("id").alias("component"))), "paragraph-places")
+    groups = places.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
     groups = keep(groups.where("n > 1").select("component", "first"), "paragraph-groups")
-    return places.join(groups, "component").select("doc_id", "place", "component", (~F.struct("doc_id", "place").eqNullSafe(F.col("first"))).alias("removed"))
+    return places.join(groups, "component").select(*place, "component", (~F.struct("doc_id", "start").eqNullSafe(F.col("first"))).alias("removed"))
