@@ -63,7 +63,8 @@ def start_live_user_sessions(
             .persist()
         )
         try:
-            (pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Each task holds pairs of all dates, and would write a small file for each of them.
+            (pairs.hint("rebalance", "log_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("log_date", "batch_id").parquet(f"{store}/_pairs"))
             touched = [r[0] for r in pairs.select("log_date").distinct().collect()]
         finally:
